@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_update_time, yyyymmdd
@@ -53,21 +53,28 @@ def reject_reason() -> F.Column:
     )
 
 
-def clean_reports(harmonized: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_reports(harmonized: DataFrame, with_source: bool = False) -> tuple[DataFrame, DataFrame]:
     """Clean rows (one per place key and report date) and the rejected lines.
 
     Of the lines of one key and date, the latest update_time wins (NULL lowest),
     then the highest file_id, then the highest line_no.  The choice is a
     ``max_by`` aggregate, so it combines partially before the shuffle on the key.
+    ``with_source`` adds the winning line's file_id and line_no, which lets a
+    later batch of files be merged without rereading earlier lines.
     """
-    std = standardize_places(harmonized).withColumn("_reason", reject_reason())
+    return resolve_clean(standardize_places(harmonized), with_source)
+
+
+def resolve_clean(std: DataFrame, with_source: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Clean rows and rejects from standardized lines (see ``clean_reports``)."""
+    std = std.withColumn("_reason", reject_reason())
     rejects = std.filter(F.col("_reason").isNotNull()).select(
         "file_id", "line_no", "report_date", F.col("_reason").alias("reason")
     )
     kept = std.filter(F.col("_reason").isNull())
     latest = kept.groupBy("combined_key", "report_date").agg(
         F.max_by(
-            F.struct(*_PAYLOAD),
+            F.struct(*_PAYLOAD, "file_id", "line_no"),
             F.struct("update_time", "file_id", "line_no"),
         ).alias("r")
     )
@@ -90,6 +97,7 @@ def clean_reports(harmonized: DataFrame) -> tuple[DataFrame, DataFrame]:
         "r.incidence_rate",
         percent_ratio(F.col("r.deaths"), F.col("r.confirmed")).alias("case_fatality_ratio"),
         "r.update_time",
+        *(["r.file_id", "r.line_no"] if with_source else []),
     )
     return clean, rejects
 
@@ -186,3 +194,20 @@ def incidence_from_population(clean: DataFrame, places: DataFrame) -> DataFrame:
         "population",
         F.coalesce(F.col("incidence_rate"), filled).alias("incidence_rate"),
     )
+
+
+def preview_rows(clean: DataFrame, n: int = 20) -> DataFrame:
+    """The first n and last n clean rows in report order, with signed positions.
+
+    Report order is country, state, report_date, combined_key, ascending with
+    NULLs first (a total order).  Each side is a top-k (a bounded sort per task
+    merged into k rows), never a full sort; -1 is the last row.
+    """
+    order = ["country", "state", "report_date", "combined_key"]
+    head = clean.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    tail = clean.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(n)
+    w_head = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w_tail = Window.orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    first = head.select(F.row_number().over(w_head).cast("int").alias("position"), *CLEAN_COLUMNS)
+    last = tail.select((-F.row_number().over(w_tail)).cast("int").alias("position"), *CLEAN_COLUMNS)
+    return first.unionByName(last)

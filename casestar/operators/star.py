@@ -129,3 +129,12 @@ def star_join(fact: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFr
         *FACT_COLUMNS, "admin2", "state", "country", "latitude", "longitude", "date", "year",
         "month", "week", "weekday",
     )
+
+
+def sql_step(spark, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run a caller's SQL over named DataFrames, written as ``{name}`` in the text.
+
+    The frames are bound for this statement only, so no view is left in the
+    session.  The result can feed a load, an update or a check.
+    """
+    return spark.sql(sql, **tables)

@@ -20,9 +20,19 @@ class ReportTables:
     share one plan object, so Spark reuses their shuffles inside one query.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        rows: DataFrame | None = None,
+        files: DataFrame | None = None,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
+        if rows is not None:
+            self.rows = rows
+        if files is not None:
+            self.files = files
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -58,14 +68,19 @@ class ReportTables:
 
     @cached_property
     def _cleaned(self) -> tuple[DataFrame, DataFrame]:
-        return cleaning.clean_reports(self.harmonized)
+        return cleaning.resolve_clean(self.standardized, with_source=True)
 
     @cached_property
-    def clean(self) -> DataFrame:
-        """The clean rows, checkpointed once: the dimensions, the fact and the
-        audits all read them, so the harmonize-and-clean plan runs one time."""
+    def clean_with_source(self) -> DataFrame:
+        """The clean rows with their winning line, checkpointed once: the
+        dimensions, the fact and the audits all read them, so the
+        harmonize-and-clean plan runs one time."""
         return reliable_checkpoint(self._cleaned[0])
 
+    @property
+    def clean(self) -> DataFrame:
+        return self.clean_with_source.select(*cleaning.CLEAN_COLUMNS)
+
     @property
     def rejects(self) -> DataFrame:
         return self._cleaned[1]

@@ -8,11 +8,21 @@ in a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casestar.operators import analytics, cleaning, star
+from casestar.operators import analytics, approx, audits, cleaning, models, quality, series, star
+from casestar.plans import compat_job, file_job, merges, star_job
 from casestar.plans.derived import ReportTables
+from casestar.plans.tables import StarStore
+from casestar.session import new_work_dir
 from casestar.sources import landing, reports
+from casestar.sources.sinks import write_table
+
+# The landing time before which files form the existing star in the merge jobs.
+MERGE_CUTOFF = dt.datetime(2020, 12, 1)
 
 
 def harmonize_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,3 +148,300 @@ def land_raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which files land, in arrival order, at an empty destination."""
     return landing.ingest_new_files(ReportTables(spark, tables_dir).files)
+
+
+def clean_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file job: staging, its text export, rejects and file issues; returns staging."""
+    store = StarStore(new_work_dir(spark, "file-job"))
+    file_job.run_file_job(ReportTables(spark, tables_dir), store)
+    return file_job.clean_daily_reports_result(spark, store)
+
+
+def build_case_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse job: staging, dimensions, fact and recorded checks; returns the fact."""
+    t = ReportTables(spark, tables_dir)
+    store = StarStore(new_work_dir(spark, "star"))
+    star_job.build_star(spark, t.clean_with_source, t.table("quality_checks"), store, raise_on_failure=False)
+    return store.read(spark, "fact_cases")
+
+
+def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored check's result over a freshly built star.
+
+    The checks raise after all have run when any fails; the results travel with
+    the error and are returned here so every outcome is visible.
+    """
+    t = ReportTables(spark, tables_dir)
+    store = StarStore(new_work_dir(spark, "checks"))
+    star_job.build_star(spark, t.clean_with_source, t.table("quality_checks"), store, raise_on_failure=False)
+    try:
+        return quality.run_quality_checks(spark, t.table("quality_checks"), store.check_tables())
+    except quality.QualityCheckError as err:
+        return err.results
+
+
+def scan_report_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonized lines of the files named 2020-12-25 through 2021-01-05."""
+    t = ReportTables(spark, tables_dir)
+    return reports.scan_report_range(t.rows, t.files, dt.date(2020, 12, 25), dt.date(2021, 1, 5), t.small_log)
+
+
+def write_reports_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows written partitioned by year, month, day and country, read back."""
+    t = ReportTables(spark, tables_dir)
+    dest = new_work_dir(spark, "partitioned") + "/reports"
+    write_table(t.clean, dest, ("year", "month", "day", "country"))
+    back = spark.read.schema(
+        "report_date date, datekey int, admin2 string, state string, combined_key string, latitude double, "
+        "longitude double, confirmed bigint, deaths bigint, recovered bigint, active bigint, "
+        "incidence_rate double, case_fatality_ratio double, update_time timestamp, year int, month int, "
+        "day int, country string"
+    ).parquet(dest)
+    return back.select(*cleaning.CLEAN_COLUMNS)
+
+
+def stage_backfill_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging's rows for 2020-11-09 after reloading that date from its own files."""
+    t = ReportTables(spark, tables_dir)
+    store = StarStore(new_work_dir(spark, "backfill"))
+    store.create_tables(spark)
+    star_job.write_staging(t.clean_with_source, store)
+    return merges.backfill_date(spark, store, t, dt.date(2020, 11, 9))
+
+
+def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct countries, states and places that reported."""
+    return audits.distinct_counts(ReportTables(spark, tables_dir).clean)
+
+
+def foreign_key_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose keys have no dimension row."""
+    t = ReportTables(spark, tables_dir)
+    return quality.foreign_key_orphans(t.fact, t.dim_location, t.dim_date)
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the star's declared constraints."""
+    t = ReportTables(spark, tables_dir)
+    return quality.constraint_violations(t.fact, t.dim_location, t.dim_date)
+
+
+def increments_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Increments over one ordering of all fact rows, crossing places."""
+    return series.increments_global(ReportTables(spark, tables_dir).fact)
+
+
+def clamp_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw per-place differences and their clamped form."""
+    return series.clamp_negative(ReportTables(spark, tables_dir).fact)
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first and last n clean rows in report order."""
+    return cleaning.preview_rows(ReportTables(spark, tables_dir).clean, n)
+
+
+def location_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-part keys that merge different places."""
+    return audits.location_key_conflicts(ReportTables(spark, tables_dir).standardized)
+
+
+def rolling_7day_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day sums per place and day."""
+    t = ReportTables(spark, tables_dir)
+    return series.rolling_7day_by_location(t.fact_increments, t.dim_date)
+
+
+def incidence_per_100k_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest cumulative cases per country and per 100,000 residents."""
+    t = ReportTables(spark, tables_dir)
+    return series.incidence_per_100k_by_country(t.clean, t.table("place_lookup"))
+
+
+def first_case_date_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First report, case and death date per country."""
+    return series.first_case_date_by_country(ReportTables(spark, tables_dir).clean)
+
+
+def downward_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a place's running total went down."""
+    return series.downward_revisions(ReportTables(spark, tables_dir).clean)
+
+
+def stale_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports repeating the place's previous update time."""
+    return series.stale_report_rows(ReportTables(spark, tables_dir).clean)
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days a place did not report."""
+    return series.reporting_gaps(ReportTables(spark, tables_dir).clean)
+
+
+def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, the days without a usable file and why."""
+    catalog = ReportTables(spark, tables_dir).catalog
+    bounds = catalog.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
+    return audits.missing_report_days(catalog, bounds.lo, bounds.hi)
+
+
+def layout_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header layouts seen, their dates and their marks."""
+    return audits.layout_drift_report(ReportTables(spark, tables_dir).catalog)
+
+
+def late_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files landed more than two days after their report date."""
+    return audits.late_file_arrivals(ReportTables(spark, tables_dir).catalog)
+
+
+def duplicate_report_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places reported more than once for a day, before deduplication."""
+    return audits.duplicate_report_keys(ReportTables(spark, tables_dir).standardized)
+
+
+def coordinate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places whose coordinates change over time."""
+    return audits.coordinate_drift(ReportTables(spark, tables_dir).clean)
+
+
+def active_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports whose active count disagrees with the other measures."""
+    return audits.active_mismatch(ReportTables(spark, tables_dir).clean)
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that cannot be used, with the first reason; they are also written aside."""
+    t = ReportTables(spark, tables_dir)
+    bad = audits.quarantine_reasons(t.rows, t.catalog)
+    dest = new_work_dir(spark, "quarantine") + "/lines"
+    write_table(bad, dest)
+    return spark.read.parquet(dest).select("file_id", "line_no", "reason")
+
+
+def increments_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each place's increments add up to its change in deaths."""
+    return series.increments_reconciliation(ReportTables(spark, tables_dir).fact_increments)
+
+
+def location_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate versions per place with validity ranges."""
+    return series.location_versions(ReportTables(spark, tables_dir).clean)
+
+
+def unmatched_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting places the place lookup does not know."""
+    t = ReportTables(spark, tables_dir)
+    return audits.unmatched_places(t.clean, t.table("place_lookup"))
+
+
+def month_end_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's totals as last reported in every month."""
+    return series.month_end_snapshot(ReportTables(spark, tables_dir).clean)
+
+
+def places_reporting_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places reporting per country and day against places known by then."""
+    return series.places_reporting_per_day(ReportTables(spark, tables_dir).clean)
+
+
+def file_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, repeated lines and arrivals."""
+    t = ReportTables(spark, tables_dir)
+    return audits.file_line_audit(t.rows, t.catalog)
+
+
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw country spelling and what it becomes."""
+    return audits.country_name_variants(ReportTables(spark, tables_dir).harmonized)
+
+
+def approx_distinct_places_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct places per day and country."""
+    return approx.approx_distinct_places_per_day(ReportTables(spark, tables_dir).standardized)
+
+
+def approx_cfr_percentiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of case fatality ratios per month."""
+    return approx.approx_cfr_percentiles_by_month(ReportTables(spark, tables_dir).clean)
+
+
+def monotone_series_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running case totals fitted with the closest non-decreasing series."""
+    return models.monotone_series_repair(ReportTables(spark, tables_dir).clean)
+
+
+def forecast_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """March 2021 daily new-case forecasts per country from history to February."""
+    return models.forecast_new_cases(ReportTables(spark, tables_dir).daily)
+
+
+def reproduction_number_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-varying reproduction number per country."""
+    return models.reproduction_number_by_country(ReportTables(spark, tables_dir).daily)
+
+
+def _compat_star(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    t = ReportTables(spark, tables_dir)
+    root = new_work_dir(spark, "compat-star")
+    return compat_job.build_compat_star(spark, t.compat_staging, t.table("quality_checks"), root)
+
+
+def build_case_star_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original warehouse job's fact."""
+    paths = _compat_star(spark, tables_dir)
+    return spark.read.parquet(paths["fact_cases"]).select(*compat_job.COMPAT_FACT_COLUMNS)
+
+
+def daily_new_by_country_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original end result from the compat star."""
+    paths = _compat_star(spark, tables_dir)
+    return compat_job.daily_new_by_country_compat(
+        spark.read.parquet(paths["fact_cases"]),
+        spark.read.parquet(paths["dim_location"]),
+        spark.read.parquet(paths["dim_date"]),
+    )
+
+
+def _merged_store(spark: SparkSession, tables_dir: str) -> StarStore:
+    """A star built from files landed before the cutoff, then merged with the later ones."""
+    t = ReportTables(spark, tables_dir)
+    before, after = merges.split_log_at(t.files, MERGE_CUTOFF)
+    old = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, before), files=before)
+    store = StarStore(new_work_dir(spark, "merge"))
+    star_job.build_star(spark, old.clean_with_source, t.table("quality_checks"), store, raise_on_failure=False)
+    new = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, after), files=after)
+    merges.merge_files(spark, store, new)
+    return store
+
+
+def upsert_fact_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after merging files landed from the cutoff on into the earlier star."""
+    return _merged_store(spark, tables_dir).read(spark, "fact_cases")
+
+
+def merge_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location dimension after merging files landed from the cutoff on."""
+    return _merged_store(spark, tables_dir).read(spark, "dim_location")
+
+
+def sql_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A caller's SQL over the star tables: here, new deaths per country and month."""
+    t = ReportTables(spark, tables_dir)
+    return star.sql_step(
+        spark,
+        SQL_STEP_EXAMPLE,
+        fact_cases=t.fact_increments,
+        dim_location=t.dim_location,
+        dim_date=t.dim_date,
+    )
+
+
+# An example caller SQL: monthly new deaths per country over the star tables.
+SQL_STEP_EXAMPLE = """
+SELECT l.country, d.year, d.month, SUM(f.new_deaths) AS new_deaths, COUNT(*) AS fact_rows
+FROM {fact_cases} f
+JOIN {dim_location} l ON f.combined_key = l.combined_key
+JOIN {dim_date} d ON f.datekey = d.datekey
+GROUP BY l.country, d.year, d.month
+"""

@@ -47,8 +47,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
+    The plan runs once (a plain ``checkpoint`` would run it twice unless cached),
+    the result survives the loss of the executors that computed it, its lineage
+    is cut, and later reads get column pruning and filter pushdown.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

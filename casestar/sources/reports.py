@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from casestar.config import HARMONIZED_COLUMNS, HEADER_NAMES, LAYOUTS, POSITIONAL_NAMES
 from casestar.functions.numbers import parse_count, parse_double
-from casestar.sources.landing import file_catalog, log_is_small
+from casestar.functions.dates import report_date_from_name
+from casestar.functions.text import clean_header
+from casestar.sources.landing import file_catalog, layout_of, log_is_small
 
 HARMONIZED_NAMES = [name for name, _ in HARMONIZED_COLUMNS]
 _TYPES = dict(HARMONIZED_COLUMNS)
@@ -74,7 +76,11 @@ def bind_layouts(
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
-    joined = rows.join(catalog, "file_id")
+    return _select_by_layout(rows.join(catalog, "file_id"))
+
+
+def _select_by_layout(joined: DataFrame) -> DataFrame:
+    """Each harmonized column picks its raw field by the line's layout code."""
     cols = []
     for name in HARMONIZED_NAMES:
         expr = None
@@ -106,8 +112,6 @@ def scan_report_range(
     range filter applies to the landing log, and only those files' lines are
     joined in.  Empty when start is after end.
     """
-    from casestar.functions.dates import report_date_from_name
-
     name_date = report_date_from_name(F.col("file_name"))
     chosen = files.filter((name_date >= F.lit(start)) & (name_date <= F.lit(end)))
     return harmonize_layouts(rows, chosen, small_log)
@@ -124,3 +128,19 @@ def scan_reports_positional(rows: DataFrame) -> DataFrame:
         "line_no",
         *[F.col(f"c{i}").alias(name) for i, name in enumerate(POSITIONAL_NAMES, start=1)],
     )
+
+
+def bind_file_lines(file_rows: DataFrame, rows: DataFrame) -> DataFrame:
+    """Harmonized lines of the files in ``file_rows``, computed row by row.
+
+    ``file_rows`` are landing-log rows (possibly a stream); each one's layout and
+    report date come from its own header and name, so no aggregation is needed
+    and a stream of arrivals can be joined to the static lines.  A file logged
+    twice contributes its lines twice.
+    """
+    files = file_rows.select(
+        "file_id",
+        layout_of(clean_header(F.col("header"))).alias("layout"),
+        report_date_from_name(F.col("file_name")).alias("report_date"),
+    ).filter(F.col("layout").isNotNull())
+    return _select_by_layout(files.join(rows, "file_id"))
