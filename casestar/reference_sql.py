@@ -18,16 +18,11 @@ def harmonized_lines_sql() -> str:
     return _text("casestar.sources", "harmonized_lines.sql")
 
 
-def clean_rows_sql() -> str:
-    """Clean rows; reads the view ``harmonized``."""
-    return _text("casestar.operators", "clean_rows.sql")
-
-
-def star_table_sql() -> dict[str, str]:
-    """dim_location, dim_date, fact_cases and daily_new_by_country statements by name."""
+def named_statements(package: str, file_name: str) -> dict[str, str]:
+    """The statements of a SQL file, each introduced by a '-- name: <name>' line."""
     out: dict[str, str] = {}
     name, lines = None, []
-    for line in _text("casestar.operators", "star_tables.sql").splitlines():
+    for line in _text(package, file_name).splitlines():
         if line.startswith("-- name:"):
             if name:
                 out[name] = "\n".join(lines).strip().rstrip(";")
@@ -39,19 +34,42 @@ def star_table_sql() -> dict[str, str]:
     return out
 
 
+def clean_rows_sql() -> dict[str, str]:
+    """``standardized`` (reads ``harmonized``) and ``clean`` (reads ``standardized``)."""
+    return named_statements("casestar.operators", "clean_rows.sql")
+
+
+def star_table_sql() -> dict[str, str]:
+    """dim_location, dim_date, fact_cases and daily_new_by_country statements by name."""
+    return named_statements("casestar.operators", "star_tables.sql")
+
+
+def derived_query_sql() -> dict[str, str]:
+    """Statements of the roll-ups, series and audits, over the core views."""
+    return named_statements("casestar.operators", "derived_queries.sql")
+
+
 def with_views(final: str, views: list[tuple[str, str]]) -> str:
     """One statement: ``final`` preceded by the named views as common table expressions."""
     ctes = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in views)
-    return f"WITH {ctes}\n{final}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{final}\n) AS result"
 
 
 def core_views() -> list[tuple[str, str]]:
-    """The chain harmonized -> clean -> dimensions -> fact, as named statements."""
+    """The chain harmonized -> standardized -> clean -> dimensions -> fact -> daily."""
     star = star_table_sql()
+    clean = clean_rows_sql()
     return [
         ("harmonized", harmonized_lines_sql()),
-        ("clean", clean_rows_sql()),
+        ("standardized", clean["standardized"]),
+        ("clean", clean["clean"]),
         ("dim_location", star["dim_location"]),
         ("dim_date", star["dim_date"]),
         ("fact_cases", star["fact_cases"]),
+        ("daily", star["daily_new_by_country"]),
     ]
+
+
+def job_result_sql() -> dict[str, str]:
+    """Statements of what the table-writing jobs leave behind, over the core views."""
+    return named_statements("casestar.plans", "job_results.sql")

@@ -109,7 +109,8 @@ def ingest_new_files(files: DataFrame, landed: DataFrame | None = None) -> DataF
         ranked = ranked.join(present, ["folder", "stem"], "left")
         ranked = ranked.withColumn("_first", F.col("_first") & F.col("_present").isNull())
     return ranked.select(
-        "file_id", "folder", "file_name", "stem", "landed_at", F.col("_first").alias("landed")
+        "file_id", "folder", "file_name", "stem", F.col("landed_at").cast("timestamp").alias("landed_at"),
+        F.col("_first").alias("landed"),
     )
 
 
