@@ -74,14 +74,16 @@ COUNTRY_RULES: list[tuple[str, str]] = [
 ]
 
 # Update-time formats tried in this order; the first whole-text match wins.
-UPDATE_TIME_FORMATS: list[str] = [
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm",
-    "yyyy-MM-dd",
-    "M/d/yyyy H:mm:ss",
-    "M/d/yyyy H:mm",
-    "M/d/yy H:mm",
+# Each comes with the shape of text it can parse, checked first so that text
+# of another shape skips the parser (a failed parse is costly).
+UPDATE_TIME_FORMATS: list[tuple[str, str]] = [
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"),
+    ("yyyy-MM-dd HH:mm", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z"),
+    ("M/d/yyyy H:mm:ss", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}\z"),
+    ("M/d/yyyy H:mm", r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"),
+    ("M/d/yy H:mm", r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2}\z"),
 ]
 
 # The header line an error page leaves in place of a report.

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from casestar.config import UPDATE_TIME_FORMATS
 
 
-def parse_update_time(col: Column, formats: Sequence[str] = UPDATE_TIME_FORMATS) -> Column:
-    """Trimmed text parsed by the first format that matches the whole text, else NULL."""
+def parse_update_time(col: Column, formats: Sequence[tuple[str, str]] = UPDATE_TIME_FORMATS) -> Column:
+    """Trimmed text parsed by the first format that matches the whole text, else NULL.
+
+    ``formats`` pairs each datetime pattern with a regular expression of the
+    text shapes it can parse; only text of that shape is handed to the parser.
+    """
     text = F.trim(col)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(
+        *[F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt))) for fmt, shape in formats]
+    )
 
 
 def report_date_from_name(file_name: Column) -> Column:

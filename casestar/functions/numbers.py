@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits, optional fraction.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A whole decimal number: optional sign, digits, optionally a fraction of zeros.
+_WHOLE = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def parse_count(col: Column) -> Column:
-    """Whole counts from text: '12', '12.0' and '-3' parse; '12.5', 'NA', '1,234' and blanks are NULL."""
+    """Whole counts from text: '12', '12.0' and '-3' parse; '12.5', 'NA', '1,234' and blanks are NULL.
+
+    The pattern admits only a zero fraction, so the integer part alone is cast.
+    Outer spaces are ignored.
+    """
     text = F.trim(col)
-    dec = F.when(text.rlike(_DECIMAL), text).try_cast("decimal(38,10)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_double(col: Column) -> Column:
-    """A double from trimmed text, or NULL when it does not parse or is blank."""
+    """A double from text with outer spaces ignored, or NULL when it does not parse or is blank."""
     text = F.trim(col)
     return F.when(text != F.lit(""), text).try_cast("double")
 

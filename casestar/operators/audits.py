@@ -141,14 +141,16 @@ def _raw_field(name: str) -> F.Column:
     return expr
 
 
-def quarantine_reasons(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def quarantine_reasons(rows: DataFrame, catalog: DataFrame, small_log: bool = False) -> DataFrame:
     """Every raw line with at least one fault and the first fault that applies.
 
     Checked in order: unknown_layout, no_country, bad_count, no_update_time,
     bad_update_time.  Lines keep their raw fields c1..c14 so they can be set
-    aside unchanged.
+    aside unchanged.  The per-file layouts are broadcast when ``small_log``.
     """
     layouts = catalog.select("file_id", "layout")
+    if small_log:
+        layouts = F.broadcast(layouts)
     lines = rows.join(layouts, "file_id", "left")
     country = _raw_field("country_region")
     update = _raw_field("last_update")

@@ -29,20 +29,29 @@ def standardize_places(harmonized: DataFrame) -> DataFrame:
     admin2, state and country lose outer U+0020 spaces and become NULL when blank;
     the country then follows the spelling rules.  combined_key joins the non-NULL
     admin2, state and country with ', '.  update_time parses last_update.
+    Each step is its own projection over the previous step's columns, so no
+    cleaned value is recomputed by the expressions that use it.
     """
-    admin2 = clean_name(F.col("admin2"))
-    state = clean_name(F.col("province_state"))
-    country = canonical_country(clean_name(F.col("country_region")))
-    return harmonized.select(
+    names = harmonized.select(
         "*",
-        admin2.alias("_admin2"),
-        state.alias("state"),
-        country.alias("country"),
-        parse_update_time(F.col("last_update")).alias("update_time"),
-    ).select(
+        clean_name(F.col("admin2")).alias("_admin2"),
+        clean_name(F.col("province_state")).alias("state"),
+        clean_name(F.col("country_region")).alias("_country"),
+        F.trim(F.col("last_update")).alias("_update_text"),
+    )
+    ruled = names.select(
         "*",
+        canonical_country(F.col("_country")).alias("country"),
+        parse_update_time(F.col("_update_text")).alias("update_time"),
+    )
+    return ruled.select(
+        *[c for c in harmonized.columns if c != "admin2"],
+        F.col("_admin2").alias("admin2"),
+        "state",
+        "country",
+        "update_time",
         location_key(F.col("_admin2"), F.col("state"), F.col("country")).alias("combined_key"),
-    ).drop("admin2").withColumnRenamed("_admin2", "admin2")
+    )
 
 
 def reject_reason() -> F.Column:

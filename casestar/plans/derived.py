@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casestar.operators import cleaning, star
 from casestar.operators.analytics import daily_new_by_country
-from casestar.session import read_table, reliable_checkpoint
+from casestar.session import read_table, reliable_checkpoint, spread_small_scan
 from casestar.sources.landing import file_catalog, log_is_small
 from casestar.sources.reports import bind_layouts
 
@@ -39,7 +39,7 @@ class ReportTables:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self.table("report_rows")
+        return spread_small_scan(self.table("report_rows"))
 
     @cached_property
     def files(self) -> DataFrame:

@@ -26,8 +26,13 @@ MERGE_CUTOFF = dt.datetime(2020, 12, 1)
 
 
 def harmonize_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report lines bound to named, typed columns by their file's header layout."""
-    return ReportTables(spark, tables_dir).harmonized
+    """Report lines bound to named, typed columns by their file's header layout.
+
+    Each header layout is read on its own, with its own field mapping, and
+    the layouts are unioned by name.
+    """
+    t = ReportTables(spark, tables_dir)
+    return reports.bind_layouts(t.rows, t.files, t.small_log, t.catalog, per_layout_reads=True).drop("layout")
 
 
 def scan_reports_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +318,7 @@ def active_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines that cannot be used, with the first reason; they are also written aside."""
     t = ReportTables(spark, tables_dir)
-    bad = audits.quarantine_reasons(t.rows, t.catalog)
+    bad = audits.quarantine_reasons(t.rows, t.catalog, t.small_log)
     dest = new_work_dir(spark, "quarantine") + "/lines"
     write_table(bad, dest)
     return spark.read.parquet(dest).select("file_id", "line_no", "reason")

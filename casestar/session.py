@@ -57,3 +57,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan that yields fewer tasks than the cluster has cores over all cores.
+
+    A small Parquet file with few row groups is read by a few tasks, which then
+    also do all the per-line parsing and the map side of the first aggregation.
+    Only in that case are the rows dealt round-robin to one task per core; a
+    large scan already has many tasks and is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

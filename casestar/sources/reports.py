@@ -26,6 +26,23 @@ def _typed(raw: Column, name: str) -> Column:
     return raw
 
 
+def _parse_fields(df: DataFrame) -> DataFrame:
+    """Type the bound text fields in two projections: trim, then parse.
+
+    Each trimmed field is computed once and then referenced by the parser, so
+    the generated code stays small enough for the JIT compiler.
+    """
+    numeric = [n for n in HARMONIZED_NAMES if _TYPES[n] != "string"]
+    trimmed = df.select(
+        *[c for c in df.columns if c not in numeric], *[F.trim(F.col(n)).alias(n) for n in numeric]
+    )
+    return trimmed.select(
+        "file_id", "line_no", "report_date",
+        *[_typed(F.col(n), n).alias(n) if n in numeric else F.col(n) for n in HARMONIZED_NAMES],
+        "layout",
+    )
+
+
 def _layout_fields(code: str) -> dict[str, str]:
     """Harmonized column -> raw field (c1..c14) for one layout."""
     return {HEADER_NAMES[h]: f"c{i}" for i, h in enumerate(LAYOUTS[code].split(","), start=1)}
@@ -33,12 +50,10 @@ def _layout_fields(code: str) -> dict[str, str]:
 
 def _select_bound(df: DataFrame, fields: dict[str, str]) -> DataFrame:
     cols = [
-        _typed(F.col(fields[name]), name).alias(name)
-        if name in fields
-        else F.lit(None).cast(_TYPES[name]).alias(name)
+        F.col(fields[name]).alias(name) if name in fields else F.lit(None).cast("string").alias(name)
         for name in HARMONIZED_NAMES
     ]
-    return df.select("file_id", "line_no", "report_date", *cols, "layout")
+    return _parse_fields(df.select("file_id", "line_no", "report_date", *cols, "layout"))
 
 
 def bind_layouts(
@@ -46,37 +61,41 @@ def bind_layouts(
     files: DataFrame,
     small_log: bool | None = None,
     catalog: DataFrame | None = None,
+    per_layout_reads: bool = False,
 ) -> DataFrame:
     """Harmonized report lines plus the ``layout`` code of their file.
 
-    Each line's fields take the names of its file's header.  When the landing log
-    is small enough, every layout is its own read: the lines of that layout's
-    files (a broadcast semi-join on file_id) with only that layout's fields.
-    Otherwise one shuffle join attaches the layout and each column picks its
-    field by layout.  Lines of files whose header matches no layout are left out.
+    Each line's fields take the names of its file's header, by the fixed
+    mapping of that header's layout; no schema is inferred.  Lines of files
+    whose header matches no layout are left out.
+
+    By default the lines are read once: the file catalog is joined on file_id
+    (broadcast when the landing log is small enough, else a shuffle join) and
+    each column takes its field from the layout's mapping.  With
+    ``per_layout_reads`` every layout is its own read instead (only that
+    layout's files and fields, unioned by name), which suits lines stored
+    apart per layout; over one shared table it scans the lines once per layout.
     ``catalog`` may pass a materialized ``file_catalog(files)``.
     """
     if catalog is None:
         catalog = file_catalog(files)
-    catalog = catalog.filter(F.col("layout").isNotNull()).select(
-        "file_id", "layout", "report_date"
-    )
+    catalog = catalog.filter(F.col("layout").isNotNull()).select("file_id", "layout", "report_date")
     if small_log is None:
         small_log = log_is_small(files)
     if small_log:
-        parts = []
-        for code in LAYOUTS:
-            fields = _layout_fields(code)
-            of_layout = F.broadcast(catalog.filter(F.col("layout") == code))
-            lines = rows.select("file_id", "line_no", *sorted(set(fields.values()))).join(
-                of_layout, "file_id"
-            )
-            parts.append(_select_bound(lines, fields))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-    return _select_by_layout(rows.join(catalog, "file_id"))
+        catalog = F.broadcast(catalog)
+    if not per_layout_reads:
+        return _select_by_layout(rows.join(catalog, "file_id"))
+    parts = []
+    for code in LAYOUTS:
+        fields = _layout_fields(code)
+        of_layout = catalog.filter(F.col("layout") == code)
+        lines = rows.select("file_id", "line_no", *sorted(set(fields.values()))).join(of_layout, "file_id")
+        parts.append(_select_bound(lines, fields))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _select_by_layout(joined: DataFrame) -> DataFrame:
@@ -90,13 +109,15 @@ def _select_by_layout(joined: DataFrame) -> DataFrame:
                 continue
             cond = F.col("layout") == code
             expr = F.when(cond, F.col(field)) if expr is None else expr.when(cond, F.col(field))
-        cols.append(_typed(expr, name).alias(name))
-    return joined.select("file_id", "line_no", "report_date", *cols, "layout")
+        cols.append(expr.alias(name))
+    return _parse_fields(joined.select("file_id", "line_no", "report_date", *cols, "layout"))
 
 
-def harmonize_layouts(rows: DataFrame, files: DataFrame, small_log: bool | None = None) -> DataFrame:
+def harmonize_layouts(
+    rows: DataFrame, files: DataFrame, small_log: bool | None = None, per_layout_reads: bool = False
+) -> DataFrame:
     """Every readable report line under the harmonized, typed schema."""
-    return bind_layouts(rows, files, small_log).drop("layout")
+    return bind_layouts(rows, files, small_log, per_layout_reads=per_layout_reads).drop("layout")
 
 
 def scan_report_range(
