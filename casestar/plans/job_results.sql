@@ -7,6 +7,15 @@ SELECT * FROM fact_cases;
 SELECT * FROM clean;
 -- name: stage_backfill_date
 SELECT * FROM clean WHERE report_date = DATE '2020-11-09';
+-- name: staging_from_export
+SELECT * FROM clean;
+-- name: null_key_counts
+SELECT 'fact_cases' AS table_name, 'combined_key' AS column_name,
+       CAST(count(*) FILTER (WHERE combined_key IS NULL) AS BIGINT) AS null_keys FROM fact_cases
+UNION ALL
+SELECT 'dim_location', 'combined_key', CAST(count(*) FILTER (WHERE combined_key IS NULL) AS BIGINT) FROM dim_location
+UNION ALL
+SELECT 'dim_date', 'datekey', CAST(count(*) FILTER (WHERE datekey IS NULL) AS BIGINT) FROM dim_date;
 -- name: merge_dim_location
 SELECT * FROM dim_location;
 -- name: clean_reports_compat

@@ -19,7 +19,7 @@ from casestar.plans.derived import ReportTables
 from casestar.plans.tables import StarStore
 from casestar.session import new_work_dir
 from casestar.sources import landing, reports
-from casestar.sources.sinks import write_table
+from casestar.sources.sinks import read_delimited, write_delimited, write_table
 
 # The landing time before which files form the existing star in the merge jobs.
 MERGE_CUTOFF = dt.datetime(2020, 12, 1)
@@ -450,3 +450,26 @@ JOIN {dim_location} l ON f.combined_key = l.combined_key
 JOIN {dim_date} d ON f.datekey = d.datekey
 GROUP BY l.country, d.year, d.month
 """
+
+
+def null_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the fact's place key and of each dimension's key (all should be 0)."""
+    t = ReportTables(spark, tables_dir)
+    return quality.null_key_counts(t.fact_increments, t.dim_location, t.dim_date)
+
+
+def staging_from_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows exported as ';'-separated text and read back by position."""
+    clean = ReportTables(spark, tables_dir).clean
+    dest = new_work_dir(spark, "export") + "/staging"
+    write_delimited(clean, dest)
+    return read_delimited(spark, dest, CLEAN_SCHEMA)
+
+
+# The clean rows' schema, in column order, as text for the positional reader.
+CLEAN_SCHEMA = (
+    "report_date date, datekey int, year int, month int, day int, admin2 string, state string, "
+    "country string, combined_key string, latitude double, longitude double, confirmed bigint, "
+    "deaths bigint, recovered bigint, active bigint, incidence_rate double, "
+    "case_fatality_ratio double, update_time timestamp"
+)

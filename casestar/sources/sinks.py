@@ -8,15 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Options that make ';'-separated headerless text round-trip NULL, '' and
-# values holding the separator, quotes or outer spaces: quoting stays on, NULL
-# is written as \N, and no whitespace is trimmed.
+# values holding the separator, quotes or outer spaces: quoting stays on (an
+# empty string is written as ""), NULL is written as \N, and no whitespace is
+# trimmed.
 DELIMITED_OPTIONS = {
     "sep": ";",
     "header": "false",
     "quote": '"',
     "escape": "\\",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
