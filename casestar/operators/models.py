@@ -1,7 +1,8 @@
 """Statistical models over per-place and per-country series.
 
-Each series is bounded by the number of report days, so per-group Python work
-(``applyInPandas``) holds at most one series in memory at a time.
+Each series is bounded by the number of report days, so the one per-group
+Python step (the isotonic fit, through ``applyInPandas``) holds at most one
+series in memory at a time.
 """
 
 from __future__ import annotations
@@ -133,56 +134,33 @@ def reproduction_number_by_country(daily: DataFrame, window_days: int = 7, prior
     )
 
 
-def _forecast_country(train_end: dt.date, horizon_start: dt.date, horizon_end: dt.date, last_days: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        country = pdf["country"].iloc[0]
-        s = pdf.set_index(pd.to_datetime(pdf["date"]))["new_confirmed"].astype(float)
-        calendar = pd.date_range(s.index.min(), pd.Timestamp(train_end), freq="D")
-        s = s.reindex(calendar, fill_value=0.0)
-        horizon = pd.date_range(pd.Timestamp(horizon_start), pd.Timestamp(horizon_end), freq="D")
-
-        def candidates(hist: pd.Series, steps: int) -> dict[str, np.ndarray]:
-            flat = np.full(steps, hist.iloc[-last_days:].mean())
-            recent = hist.iloc[-28:].to_numpy()
-            x = np.arange(len(recent), dtype=float)
-            slope = np.polyfit(x, recent, 1)[0] if len(recent) >= 14 else 0.0
-            damp = 0.9 ** np.arange(1, steps + 1)
-            trend = flat + slope * np.cumsum(damp)
-            weekly = recent[-7:] if len(recent) >= 7 else np.full(7, recent.mean() if len(recent) else 0.0)
-            season = np.resize(weekly, steps)
-            blend = 0.5 * flat + 0.5 * season
-            return {"flat": flat, "trend": np.maximum(trend, 0.0), "blend": blend}
-
-        # Choose the model by a backtest on the last 28 training days.
-        choice = "flat"
-        if len(s) > 56:
-            hist, test = s.iloc[:-28], s.iloc[-28:].to_numpy()
-            errors = {k: np.abs(v - test).mean() for k, v in candidates(hist, 28).items()}
-            choice = min(errors, key=lambda k: (errors[k], k != "flat"))
-        pred = candidates(s, len(horizon))[choice]
-        return pd.DataFrame({"country": country, "date": horizon.date, "predicted_new_confirmed": np.maximum(pred, 0.0)})
-
-    return fit
-
-
 def forecast_new_cases(
     daily: DataFrame,
     train_end: dt.date = dt.date(2021, 2, 28),
     horizon_start: dt.date = dt.date(2021, 3, 1),
     horizon_end: dt.date = dt.date(2021, 3, 31),
-    last_days: int = 7,
+    active_days: int = 7,
+    window_days: int = 14,
 ) -> DataFrame:
     """Daily new-case forecasts per country over a horizon, from history up to ``train_end``.
 
-    Countries with a row in the last ``last_days`` training days are forecast.
-    Per country, a flat recent mean, a damped linear trend and a weekly-shape
-    blend compete in a backtest on the last four training weeks; the winner
-    (the flat mean on ties) forecasts the horizon.  Deterministic.
+    Countries with a row in the last ``active_days`` training days are forecast,
+    each with the median of its daily new cases over the last ``window_days``
+    training days, held flat.  The median is the constant that minimizes
+    absolute error and ignores backlog spikes that inflate a mean; in backtests
+    over earlier months it beat the recent mean every month.  One exact median
+    over at most ``window_days`` values per country, then one row per country
+    and horizon day; deterministic.
     """
-    train = daily.filter(F.col("date") <= F.lit(train_end)).select("country", "date", "new_confirmed")
-    recent = train.filter(F.col("date") > F.date_sub(F.lit(train_end), last_days)).select("country").distinct()
-    active = train.join(recent, "country", "left_semi")
-    return active.groupBy("country").applyInPandas(
-        _forecast_country(train_end, horizon_start, horizon_end, last_days),
-        schema="country string, date date, predicted_new_confirmed double",
+    train = daily.filter(F.col("date") <= F.lit(train_end))
+    recent = train.filter(F.col("date") > F.date_sub(F.lit(train_end), active_days)).select("country").distinct()
+    window = train.filter(F.col("date") > F.date_sub(F.lit(train_end), window_days)).join(
+        recent, "country", "left_semi"
+    )
+    level = window.groupBy("country").agg(
+        F.median(F.col("new_confirmed").cast("double")).alias("predicted_new_confirmed")
+    )
+    days = F.explode(F.sequence(F.lit(horizon_start), F.lit(horizon_end))).alias("date")
+    return level.select(
+        "country", days, F.greatest(F.col("predicted_new_confirmed"), F.lit(0.0)).alias("predicted_new_confirmed")
     )

@@ -145,14 +145,29 @@ def country_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw report lines with their file's folder, name and report date."""
+    """The raw copy of every landed line, written partitioned by report date and read back.
+
+    The copy is written twice, as a rerun would; the second write replaces the
+    first, so the copy stays the same.
+    """
     t = ReportTables(spark, tables_dir)
-    return landing.land_raw_reports(t.rows, t.files, t.small_log)
+    dest = new_work_dir(spark, "landing") + "/raw"
+    for _ in range(2):
+        landing.write_raw_copy(landing.land_raw_reports(t.rows, t.files, t.small_log), dest)
+    return spark.read.schema(RAW_COPY_SCHEMA).parquet(dest).select(*RAW_COPY_COLUMNS)
 
 
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which files land, in arrival order, at an empty destination."""
-    return landing.ingest_new_files(ReportTables(spark, tables_dir).files)
+    """Which files land, in arrival order, at an empty destination; the landed ones are appended."""
+    t = ReportTables(spark, tables_dir)
+    dest = new_work_dir(spark, "ingest") + "/raw"
+    return landing.land_new_files(t.rows, t.files, dest, small_log=t.small_log)
+
+
+RAW_COPY_COLUMNS = ["report_date", "folder", "file_name", "file_id", "line_no"] + [f"c{i}" for i in range(1, 15)]
+RAW_COPY_SCHEMA = "folder string, file_name string, file_id bigint, line_no int, " + ", ".join(
+    f"c{i} string" for i in range(1, 15)
+) + ", report_date date"
 
 
 def clean_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,6 +114,27 @@ def ingest_new_files(files: DataFrame, landed: DataFrame | None = None) -> DataF
     )
 
 
+def land_new_files(
+    rows: DataFrame, files: DataFrame, dest: str, landed: DataFrame | None = None, small_log: bool | None = None
+) -> DataFrame:
+    """Append the lines of the files that land (see ``ingest_new_files``) to the raw copy at ``dest``.
+
+    Returns the landing decisions.  Only files marked ``landed`` are appended,
+    each under its report date.
+    """
+    decisions = ingest_new_files(files, landed)
+    chosen = decisions.filter(F.col("landed")).select("file_id")
+    new_log = files.join(chosen, "file_id", "left_semi")
+    raw = land_raw_reports(rows.join(chosen, "file_id", "left_semi"), new_log, small_log)
+    (
+        raw.repartition("report_date")
+        .write.mode("append")
+        .partitionBy("report_date")
+        .parquet(dest)
+    )
+    return decisions
+
+
 def report_manifest(spark: SparkSession, start: dt.date, end: dt.date | None = None) -> DataFrame:
     """One 'MM-DD-YYYY.csv' name per day from start to end, both inclusive.
 
