@@ -220,3 +220,12 @@ def preview_rows(clean: DataFrame, n: int = 20) -> DataFrame:
     first = head.select(F.row_number().over(w_head).cast("int").alias("position"), *CLEAN_COLUMNS)
     last = tail.select((-F.row_number().over(w_tail)).cast("int").alias("position"), *CLEAN_COLUMNS)
     return first.unionByName(last)
+
+
+def sort_reports(clean: DataFrame) -> DataFrame:
+    """Clean rows in report order: country, state, date key, ascending with NULLs first.
+
+    A range-partitioned sort: each task sorts one range, so part files written
+    from it follow one after another.
+    """
+    return clean.orderBy(F.col("country").asc_nulls_first(), F.col("state").asc_nulls_first(), F.col("datekey").asc_nulls_first())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.operators import audits
-from casestar.operators.cleaning import CLEAN_COLUMNS
+from casestar.operators.cleaning import CLEAN_COLUMNS, sort_reports
 from casestar.plans.derived import ReportTables
 from casestar.plans.star_job import write_staging
 from casestar.plans.tables import StarStore
@@ -57,15 +57,15 @@ def file_issues(tables: ReportTables) -> DataFrame:
 def run_file_job(tables: ReportTables, store: StarStore) -> FileJobOutputs:
     """Read all landed reports, clean them and write staging with its side outputs.
 
-    Staging gets one row per place and day; the export is ';'-separated text that
-    round-trips NULL, '' and ';'; rejected lines and file issues are written as
-    tables beside it.
+    Staging gets one row per place and day; the export is ';'-separated text in
+    report order that round-trips NULL, '' and ';'; rejected lines and file
+    issues are written as tables beside it.
     """
     spark = tables.spark
     store.create_tables(spark)
     write_staging(tables.clean_with_source, store)
     staging = store.clean_rows(spark)
-    write_delimited(staging, store.path("staging_export"))
+    write_delimited(sort_reports(staging), store.path("staging_export"))
     write_table(tables.rejects, store.path("rejects"))
     write_table(file_issues(tables), store.path("file_issues"))
     return FileJobOutputs(store)
