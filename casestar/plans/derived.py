@@ -72,15 +72,21 @@ class ReportTables:
 
     @cached_property
     def clean_with_source(self) -> DataFrame:
-        """The clean rows with their winning line, checkpointed once: the
-        dimensions, the fact and the audits all read them, so the
-        harmonize-and-clean plan runs one time."""
+        """The clean rows with their winning line, materialized once: the
+        dimensions and the fact all read them, so the harmonize-and-clean plan
+        runs one time."""
         return reliable_checkpoint(self._cleaned[0])
 
     @property
     def clean(self) -> DataFrame:
+        """The materialized clean rows, for jobs that read them more than once."""
         return self.clean_with_source.select(*cleaning.CLEAN_COLUMNS)
 
+    @property
+    def clean_once(self) -> DataFrame:
+        """The clean rows as a plan, for jobs that read them once (no extra write)."""
+        return self._cleaned[0].select(*cleaning.CLEAN_COLUMNS)
+
     @property
     def rejects(self) -> DataFrame:
         return self._cleaned[1]

@@ -42,12 +42,12 @@ def scan_reports_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The location dimension of the clean reports."""
-    return ReportTables(spark, tables_dir).dim_location
+    return star.dim_location(ReportTables(spark, tables_dir).clean_once)
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension of the clean reports."""
-    return ReportTables(spark, tables_dir).dim_date
+    return star.dim_date(ReportTables(spark, tables_dir).clean_once)
 
 
 def daily_new_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,18 +78,18 @@ def repair_source_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows of the default country list."""
-    return cleaning.filter_countries(ReportTables(spark, tables_dir).clean)
+    return cleaning.filter_countries(ReportTables(spark, tables_dir).clean_once)
 
 
 def active_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active counts filled from the other measures where missing."""
-    return cleaning.active_cases(ReportTables(spark, tables_dir).clean)
+    return cleaning.active_cases(ReportTables(spark, tables_dir).clean_once)
 
 
 def incidence_from_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidence rates filled from the place lookup's population where missing."""
     t = ReportTables(spark, tables_dir)
-    return cleaning.incidence_from_population(t.clean, t.table("place_lookup"))
+    return cleaning.incidence_from_population(t.clean_once, t.table("place_lookup"))
 
 
 def weekly_new_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def write_reports_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame
     """Clean rows written partitioned by year, month, day and country, read back."""
     t = ReportTables(spark, tables_dir)
     dest = new_work_dir(spark, "partitioned") + "/reports"
-    write_table(t.clean, dest, ("year", "month", "day", "country"))
+    write_table(t.clean_once, dest, ("year", "month", "day", "country"))
     back = spark.read.schema(
         "report_date date, datekey int, admin2 string, state string, combined_key string, latitude double, "
         "longitude double, confirmed bigint, deaths bigint, recovered bigint, active bigint, "
@@ -231,7 +231,7 @@ def stage_backfill_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct countries, states and places that reported."""
-    return audits.distinct_counts(ReportTables(spark, tables_dir).clean)
+    return audits.distinct_counts(ReportTables(spark, tables_dir).clean_once)
 
 
 def foreign_key_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def clamp_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first and last n clean rows in report order."""
-    return cleaning.preview_rows(ReportTables(spark, tables_dir).clean, n)
+    return cleaning.preview_rows(ReportTables(spark, tables_dir).clean_once, n)
 
 
 def location_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,27 +275,27 @@ def rolling_7day_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incidence_per_100k_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest cumulative cases per country and per 100,000 residents."""
     t = ReportTables(spark, tables_dir)
-    return series.incidence_per_100k_by_country(t.clean, t.table("place_lookup"))
+    return series.incidence_per_100k_by_country(t.clean_once, t.table("place_lookup"))
 
 
 def first_case_date_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report, case and death date per country."""
-    return series.first_case_date_by_country(ReportTables(spark, tables_dir).clean)
+    return series.first_case_date_by_country(ReportTables(spark, tables_dir).clean_once)
 
 
 def downward_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a place's running total went down."""
-    return series.downward_revisions(ReportTables(spark, tables_dir).clean)
+    return series.downward_revisions(ReportTables(spark, tables_dir).clean_once)
 
 
 def stale_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports repeating the place's previous update time."""
-    return series.stale_report_rows(ReportTables(spark, tables_dir).clean)
+    return series.stale_report_rows(ReportTables(spark, tables_dir).clean_once)
 
 
 def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days a place did not report."""
-    return series.reporting_gaps(ReportTables(spark, tables_dir).clean)
+    return series.reporting_gaps(ReportTables(spark, tables_dir).clean_once)
 
 
 def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,12 +322,12 @@ def duplicate_report_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coordinate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places whose coordinates change over time."""
-    return audits.coordinate_drift(ReportTables(spark, tables_dir).clean)
+    return audits.coordinate_drift(ReportTables(spark, tables_dir).clean_once)
 
 
 def active_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports whose active count disagrees with the other measures."""
-    return audits.active_mismatch(ReportTables(spark, tables_dir).clean)
+    return audits.active_mismatch(ReportTables(spark, tables_dir).clean_once)
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,18 +346,18 @@ def increments_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def location_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinate versions per place with validity ranges."""
-    return series.location_versions(ReportTables(spark, tables_dir).clean)
+    return series.location_versions(ReportTables(spark, tables_dir).clean_once)
 
 
 def unmatched_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting places the place lookup does not know."""
     t = ReportTables(spark, tables_dir)
-    return audits.unmatched_places(t.clean, t.table("place_lookup"))
+    return audits.unmatched_places(t.clean_once, t.table("place_lookup"))
 
 
 def month_end_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each place's totals as last reported in every month."""
-    return series.month_end_snapshot(ReportTables(spark, tables_dir).clean)
+    return series.month_end_snapshot(ReportTables(spark, tables_dir).clean_once)
 
 
 def places_reporting_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def approx_distinct_places_per_day(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_cfr_percentiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles of case fatality ratios per month."""
-    return approx.approx_cfr_percentiles_by_month(ReportTables(spark, tables_dir).clean)
+    return approx.approx_cfr_percentiles_by_month(ReportTables(spark, tables_dir).clean_once)
 
 
 def monotone_series_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
