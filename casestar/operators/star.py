@@ -138,3 +138,21 @@ def sql_step(spark, sql: str, **tables: DataFrame) -> DataFrame:
     session.  The result can feed a load, an update or a check.
     """
     return spark.sql(sql, **tables)
+
+
+def update_from(
+    target: DataFrame, source: DataFrame, on: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """``UPDATE target SET columns = source.columns FROM source WHERE keys match``, as a new DataFrame.
+
+    Matched rows take the source's values, NULLs included; unmatched rows keep
+    theirs.  ``source`` must hold at most one row per key (as an UPDATE ... FROM
+    with several matches is ambiguous); target rows are never multiplied.
+    """
+    marked = source.select(*on, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_matched"))
+    joined = target.join(marked, list(on), "left")
+    out = [
+        F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in target.columns
+    ]
+    return joined.select(*out)

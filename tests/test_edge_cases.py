@@ -331,3 +331,10 @@ def test_isotonic_fit_is_optimal_among_nearby_monotone_series():
         for _ in range(30):
             other = np.maximum.accumulate(fit + rng.normal(0, 0.5, size=fit.size))
             assert ((other - y) ** 2).sum() >= best - 1e-9
+
+
+def test_update_from_assigns_matched_values_including_null(spark):
+    target = spark.createDataFrame([(1, 5, 6), (2, 7, 8), (3, 9, 10)], "id long, a long, b long")
+    source = spark.createDataFrame([(1, 50, None), (3, None, 100)], "id long, a long, b long")
+    got = sorted(map(tuple, star.update_from(target, source, ["id"], ["a", "b"]).collect()))
+    assert got == [(1, 50, None), (2, 7, 8), (3, None, 100)]
