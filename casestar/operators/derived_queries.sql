@@ -314,3 +314,113 @@ FROM fact_cases f
 JOIN dim_location l ON f.combined_key = l.combined_key
 JOIN dim_date d ON f.datekey = d.datekey
 GROUP BY l.country, d.year, d.month;
+-- name: dim_location_compat
+SELECT DISTINCT combined_key, state, country, latitude, longitude FROM compat_staging;
+-- name: daily_new_by_country_compat
+WITH f AS (
+    SELECT combined_key, datekey, deaths, recovered,
+           row_number() OVER (ORDER BY datekey, combined_key, deaths NULLS FIRST, recovered NULLS FIRST,
+                              active NULLS FIRST, incidence_rate NULLS FIRST, case_fatality_ratio NULLS FIRST) AS id
+    FROM compat_staging WHERE date IS NOT NULL
+), g AS (
+    SELECT combined_key, datekey,
+           coalesce(greatest(deaths - lag(deaths) OVER w, 0), 0) AS nd,
+           coalesce(greatest(recovered - lag(recovered) OVER w, 0), 0) AS nr
+    FROM f WINDOW w AS (ORDER BY combined_key, datekey, id)
+), dd AS (
+    SELECT DISTINCT date, CAST(strftime(date, '%Y%m%d') AS INTEGER) AS datekey FROM compat_staging WHERE date IS NOT NULL
+), loc AS (
+    SELECT DISTINCT combined_key, state, country, latitude, longitude FROM compat_staging
+)
+SELECT l.country, d.date, CAST(sum(g.nd) AS BIGINT) AS new_deaths, CAST(sum(g.nr) AS BIGINT) AS new_recovered,
+       CAST(count(*) AS BIGINT) AS rows
+FROM g JOIN loc l ON g.combined_key = l.combined_key JOIN dd d ON g.datekey = d.datekey
+GROUP BY l.country, d.date;
+-- name: missing_report_days
+WITH cat AS (
+    SELECT file_id, arg_min(folder, landed_at) AS folder,
+           CAST(try_strptime(substr(arg_min(file_name, landed_at), 1, 10), '%m-%d-%Y') AS DATE) AS d,
+           regexp_replace(regexp_replace(arg_min(header, landed_at), '^\x{FEFF}', ''), '\r$', '') AS h
+    FROM report_files GROUP BY file_id
+), flags AS (
+    SELECT folder, d,
+           bool_or(h IN (
+        'Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered',
+        'Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered,Latitude,Longitude',
+        'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key',
+        'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incidence_Rate,Case-Fatality_Ratio',
+        'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incident_Rate,Case_Fatality_Ratio')) AS usable,
+           bool_or(h = '404: Not Found') AS err,
+           bool_or(h IS NULL) AS empty
+    FROM cat GROUP BY folder, d
+), grid AS (
+    SELECT f.folder, CAST(g.range AS DATE) AS report_date
+    FROM (SELECT DISTINCT folder FROM cat) f,
+         range((SELECT min(d) FROM cat), (SELECT max(d) FROM cat) + INTERVAL 1 DAY, INTERVAL 1 DAY) g
+)
+SELECT grid.folder, grid.report_date,
+       CASE WHEN coalesce(err, false) THEN 'error_page' WHEN coalesce(empty, false) THEN 'empty' ELSE 'missing' END AS status
+FROM grid LEFT JOIN flags ON grid.folder = flags.folder AND grid.report_date = flags.d
+WHERE NOT coalesce(usable, false);
+-- name: layout_drift_report
+WITH cat AS (
+    SELECT file_id, arg_min(header, landed_at) AS raw,
+           CAST(try_strptime(substr(arg_min(file_name, landed_at), 1, 10), '%m-%d-%Y') AS DATE) AS d
+    FROM report_files GROUP BY file_id
+), clean_h AS (
+    SELECT *, regexp_replace(regexp_replace(raw, '^\x{FEFF}', ''), '\r$', '') AS h FROM cat WHERE raw IS NOT NULL
+)
+SELECT h AS header,
+       CASE h WHEN 'Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered' THEN 'L1'
+              WHEN 'Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered,Latitude,Longitude' THEN 'L3'
+              WHEN 'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key' THEN 'L2'
+              WHEN 'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incidence_Rate,Case-Fatality_Ratio' THEN 'L4'
+              WHEN 'FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key,Incident_Rate,Case_Fatality_Ratio' THEN 'L5'
+       END AS layout,
+       CAST(count(*) AS BIGINT) AS files, min(d) AS first_date, max(d) AS last_date,
+       CAST(count(*) FILTER (WHERE starts_with(raw, chr(65279))) AS BIGINT) AS bom_files,
+       CAST(count(*) FILTER (WHERE ends_with(raw, chr(13))) AS BIGINT) AS cr_files
+FROM clean_h GROUP BY h;
+-- name: constraint_violations
+SELECT 'dim_date' AS table_name, 'datekey' AS column_name, 'primary_key' AS rule,
+       CAST(coalesce(sum(CASE WHEN datekey IS NULL OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT) AS violations
+FROM (SELECT datekey, count(*) AS n FROM dim_date GROUP BY datekey)
+UNION ALL
+SELECT 'dim_location', 'combined_key', 'primary_key',
+       CAST(coalesce(sum(CASE WHEN combined_key IS NULL OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT)
+FROM (SELECT combined_key, count(*) AS n FROM dim_location GROUP BY combined_key)
+UNION ALL
+SELECT 'fact_cases', 'id', 'primary_key',
+       CAST(coalesce(sum(CASE WHEN id IS NULL OR n > 1 THEN n ELSE 0 END), 0) AS BIGINT)
+FROM (SELECT id, count(*) AS n FROM fact_cases GROUP BY id)
+UNION ALL
+SELECT 'dim_location', 'country', 'not_null', CAST(count(*) FILTER (WHERE country IS NULL) AS BIGINT) FROM dim_location
+UNION ALL
+SELECT 'dim_location', 'combined_key', 'max_length', CAST(count(*) FILTER (WHERE length(combined_key) > 255) AS BIGINT) FROM dim_location
+UNION ALL
+SELECT 'dim_location', 'state', 'max_length', CAST(count(*) FILTER (WHERE length(state) > 255) AS BIGINT) FROM dim_location
+UNION ALL
+SELECT 'dim_location', 'country', 'max_length', CAST(count(*) FILTER (WHERE length(country) > 255) AS BIGINT) FROM dim_location
+UNION ALL
+SELECT 'fact_cases', 'combined_key', 'not_null', CAST(count(*) FILTER (WHERE combined_key IS NULL) AS BIGINT) FROM fact_cases
+UNION ALL
+SELECT 'fact_cases', 'datekey', 'not_null', CAST(count(*) FILTER (WHERE datekey IS NULL) AS BIGINT) FROM fact_cases
+UNION ALL
+SELECT 'dim_date', 'quarter', 'max_length', CAST(count(*) FILTER (WHERE length(quarter) > 255) AS BIGINT) FROM dim_date
+UNION ALL
+SELECT 'dim_date', 'month_name', 'max_length', CAST(count(*) FILTER (WHERE length(month_name) > 255) AS BIGINT) FROM dim_date
+UNION ALL
+SELECT 'dim_date', 'weekday', 'max_length', CAST(count(*) FILTER (WHERE length(weekday) > 255) AS BIGINT) FROM dim_date;
+-- name: preview_rows
+WITH o AS (
+    SELECT *, row_number() OVER (ORDER BY country NULLS FIRST, state NULLS FIRST, report_date, combined_key) AS rn,
+           count(*) OVER () AS n
+    FROM clean
+)
+SELECT CAST(rn AS INTEGER) AS position, report_date, datekey, year, month, day, admin2, state, country, combined_key,
+       latitude, longitude, confirmed, deaths, recovered, active, incidence_rate, case_fatality_ratio, update_time
+FROM o WHERE rn <= 20
+UNION ALL
+SELECT CAST(rn - n - 1 AS INTEGER), report_date, datekey, year, month, day, admin2, state, country, combined_key,
+       latitude, longitude, confirmed, deaths, recovered, active, incidence_rate, case_fatality_ratio, update_time
+FROM o WHERE rn > n - 20;

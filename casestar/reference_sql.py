@@ -67,6 +67,7 @@ def core_views() -> list[tuple[str, str]]:
         ("dim_date", star["dim_date"]),
         ("fact_cases", star["fact_cases"]),
         ("daily", star["daily_new_by_country"]),
+        ("compat_staging", _text("casestar.plans", "compat_staging.sql").strip().rstrip(";")),
     ]
 
 
