@@ -96,7 +96,9 @@ def test_increments_per_place_and_global(spark):
         (7, "B", 20200327, 29, 4, 4),
         (8, "C", 20200327, 1, 0, 0),
     ]
-    fact = spark.createDataFrame(rows, "id long, combined_key string, datekey int, deaths long, w2 long, w1 long").withColumn(
+    fact = spark.createDataFrame(
+        rows, "id long, combined_key string, datekey int, deaths long, per_place long, across_places long"
+    ).withColumn(
         "recovered", F.col("deaths")
     )
     per_place = {r.id: r.new_deaths for r in star.increments_by_location(fact, ["deaths"]).collect()}
