@@ -25,7 +25,11 @@ def test_query_matches_sql(spark, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["duplicate_report_keys", "country_name_variants", "increments_global", "stale_report_rows", "downward_revisions"],
+    [
+        "duplicate_report_keys", "country_name_variants", "increments_global", "stale_report_rows",
+        "downward_revisions", "dim_location_compat", "daily_new_by_country_compat", "missing_report_days",
+        "layout_drift_report", "location_key_conflicts",
+    ],
 )
 def test_query_matches_sql_on_odd_rows(spark, name):
     d = os.path.join(data_root(), "odd")
