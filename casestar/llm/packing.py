@@ -74,8 +74,16 @@ def hilbert_keys(places: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
+def _id_type(tokenizer_path: str) -> str:
+    return "<u2" if load_encoding(tokenizer_path).n_vocab <= 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id``, ``ids`` (unsigned 32-bit little-endian, the separator last) and ``place``, the projected vector."""
+    """``doc_id``, ``ids`` (little-endian, the separator last) and ``place``, the projected vector.
+
+    An id takes two bytes if the vocabulary allows it, else four.
+    """
+    kind = _id_type(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_path)
@@ -83,7 +91,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 block = batch.slice(start, 256)
-                ids = [np.array([*encoding.encode(t or "", allowed_special="all"), SEPARATOR_ID], "<u4") for t in block.column(1).to_pylist()]
+                ids = [np.array([*encoding.encode(t or "", allowed_special="all"), SEPARATOR_ID], kind) for t in block.column(1).to_pylist()]
                 places = [(np.bincount(x, minlength=0) @ directions[: x.max() + 1] / len(x)).tolist() for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [block.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(places, pa.list_(pa.float32()))],
@@ -97,10 +105,10 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) ->
     """Pieces of all documents of ``docs`` (doc_id, text), placed in sequences of at most ``length`` tokens.
 
     Per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids``, ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in the sequence.  A null or empty text is one separator.
+    ``sequence_id`` and ``offset`` in the sequence; ids are unsigned 32-bit, little-endian.  A null or empty text is one separator.
     Rows that repeat a document are packed each on their own.
     """
-    tokens = reliable_checkpoint(tokenize(docs, tokenizer_path))
+    tokens, kind = reliable_checkpoint(tokenize(docs, tokenizer_path)), _id_type(tokenizer_path)
     spread = tokens.agg(*(f(F.col("place")[i]) for i in range(DIMENSIONS) for f in (F.avg, F.stddev_pop))).first()
     middle = np.array([x or 0.0 for x in spread[::2]])
     width = np.array([x or 1.0 for x in spread[1::2]])
@@ -118,10 +126,11 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) ->
             for part in range(0, len(batch), 256):
                 rows = []
                 for doc_id, ids in zip(*(c.to_pylist() for c in batch.slice(part, 256).columns)):
-                    count, start = len(ids) // 4, 0
+                    ids = np.frombuffer(ids, kind).astype("<u4")
+                    count, start = len(ids), 0
                     while start < count:
                         size = min(count - start, length - at % length)
-                        rows.append((doc_id, start, size, ids[4 * start : 4 * (start + size)], count, at // length, at % length))
+                        rows.append((doc_id, start, size, ids[start : start + size].tobytes(), count, at // length, at % length))
                         start += size
                         at += size
                 yield pa.RecordBatch.from_arrays(
