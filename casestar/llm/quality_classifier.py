@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.llm.batches import values
-from casestar.session import read_table
+from casestar.session import read_table, reliable_checkpoint
 
 FEATURES = 2048
 DIRECTIONS = 48
@@ -64,11 +64,15 @@ class Neighbours:
         return (weight * self.labels[near]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
 
 
-def learn_neighbours(labelled: DataFrame, max_references: int = MAX_REFERENCES) -> Neighbours | None:
-    """Fit the space on at most ``max_references`` rows of ``labelled`` (text, quality); None without any."""
-    known = labelled.where("quality is not null").select("text", F.col("quality").cast("double"))
+def learn_neighbours(labels: DataFrame, docs: DataFrame, max_references: int = MAX_REFERENCES) -> Neighbours | None:
+    """Fit the space on at most ``max_references`` rows of ``labels`` (doc_id, quality); None without any.
+
+    The labels are drawn before their texts are looked up in ``docs``, so only those few texts move.
+    """
+    known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double"))
     share = 1.1 * max_references / max(1, known.count())
-    sample = (known if share >= 1 else known.sample(share, seed=5)).limit(max_references)
+    chosen = reliable_checkpoint((known if share >= 1 else known.sample(share, seed=5)).limit(max_references))
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +120,7 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labelled documents that aren't held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = learn_neighbours(labels.where(~held_out()).join(docs, "doc_id"))
+    model = learn_neighbours(labels.where(~held_out()), docs)
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
