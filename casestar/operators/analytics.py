@@ -193,3 +193,11 @@ def country_spike_days(daily: DataFrame, days: int = 14, min_rows: int = 7) -> D
         "country", "date", "new_confirmed", "baseline",
         F.try_divide(F.col("new_confirmed").cast("double"), F.col("baseline")).alias("ratio"),
     )
+
+
+def monthly_new_by_income_band(daily: DataFrame, areas: DataFrame) -> DataFrame:
+    """Monthly new cases and deaths per income band; countries without a known band form one group."""
+    bands = areas.select(F.col("country_region").alias("country"), "income_band")
+    return daily.join(bands, "country", "left").groupBy(month_start(F.col("date")).alias("month"), "income_band").agg(
+        F.sum("new_confirmed").alias("new_confirmed"), F.sum("new_deaths").alias("new_deaths")
+    )

@@ -141,16 +141,14 @@ def _raw_field(name: str) -> F.Column:
     return expr
 
 
-def quarantine_reasons(rows: DataFrame, catalog: DataFrame, small_log: bool = False) -> DataFrame:
+def quarantine_reasons(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every raw line with at least one fault and the first fault that applies.
 
     Checked in order: unknown_layout, no_country, bad_count, no_update_time,
     bad_update_time.  Lines keep their raw fields c1..c14 so they can be set
-    aside unchanged.  The per-file layouts are broadcast when ``small_log``.
+    aside unchanged.
     """
     layouts = catalog.select("file_id", "layout")
-    if small_log:
-        layouts = F.broadcast(layouts)
     lines = rows.join(layouts, "file_id", "left")
     country = _raw_field("country_region")
     update = _raw_field("last_update")
@@ -185,8 +183,8 @@ def country_name_variants(harmonized: DataFrame) -> DataFrame:
 
 
 def location_key_conflicts(standardized: DataFrame) -> DataFrame:
-    """Two-part (state, country) keys that merge several full place keys."""
-    kept = standardized.filter(F.col("country").isNotNull() & F.col("report_date").isNotNull())
+    """Two-part (state, country) keys that merge several full place keys; lines without a country count too."""
+    kept = standardized.filter(F.col("report_date").isNotNull())
     compat = location_key(F.col("state"), F.col("country"))
     pair = F.when(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),

@@ -263,7 +263,7 @@ SELECT concat_ws(', ', state, country) AS compat_key,
        CAST(count(DISTINCT combined_key) AS BIGINT) AS full_keys,
        CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN (latitude, longitude) END) AS BIGINT) AS coordinate_pairs
-FROM standardized WHERE country IS NOT NULL AND report_date IS NOT NULL
+FROM standardized WHERE report_date IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT combined_key) > 1;
 -- name: repair_source_key
 SELECT file_id, line_no, source_key,
@@ -424,3 +424,12 @@ UNION ALL
 SELECT CAST(rn - n - 1 AS INTEGER), report_date, datekey, year, month, day, admin2, state, country, combined_key,
        latitude, longitude, confirmed, deaths, recovered, active, incidence_rate, case_fatality_ratio, update_time
 FROM o WHERE rn > n - 20;
+-- name: monthly_new_by_income_band
+SELECT CAST(date_trunc('month', d.date) AS DATE) AS month, a.income_band,
+       CAST(sum(d.new_confirmed) AS BIGINT) AS new_confirmed, CAST(sum(d.new_deaths) AS BIGINT) AS new_deaths
+FROM daily d LEFT JOIN country_areas a ON a.country_region = d.country GROUP BY 1, 2;
+-- name: report_manifest
+SELECT f.folder, CAST(d.day AS DATE) AS report_date, strftime(d.day, '%m-%d-%Y') || '.csv' AS file_name,
+       (SELECT min(r.landed_at) FROM report_files r WHERE r.folder = f.folder AND r.file_name = strftime(d.day, '%m-%d-%Y') || '.csv') AS landed_at
+FROM (SELECT DISTINCT folder FROM report_files) f,
+     (SELECT unnest(generate_series(DATE '2020-03-24', DATE '2021-03-31', INTERVAL 1 DAY)) AS day) d;

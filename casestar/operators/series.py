@@ -223,3 +223,14 @@ def incidence_per_100k_by_country(clean: DataFrame, places: DataFrame) -> DataFr
     joined = per.join(population, "country", "left")
     rate = F.try_divide(F.col("confirmed").cast("double"), F.col("population").cast("double")) * F.lit(100000.0)
     return joined.select("country", "confirmed", "places", "population", rate.alias("per_100k"))
+
+
+def revision_share_by_country(clean: DataFrame) -> DataFrame:
+    """Each country's share of place-days with a downward revision, and its rank from the smallest share."""
+    revised = downward_revisions(clean).select(KEY, "report_date").distinct().withColumn("_revised", F.lit(1))
+    per = clean.join(revised, [KEY, "report_date"], "left").groupBy("country").agg(
+        F.count("*").alias("place_days"), F.count("_revised").alias("revised_days")
+    )
+    share = per.withColumn("share", F.col("revised_days") / F.col("place_days"))
+    # One row per country is left, so ranking them needs no partitioning.
+    return share.withColumn("rank", F.rank().over(Window.orderBy("share")))

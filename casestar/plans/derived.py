@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casestar.operators import cleaning, star
 from casestar.operators.analytics import daily_new_by_country
-from casestar.session import read_table, reliable_checkpoint, spread_small_scan
-from casestar.sources.landing import file_catalog, log_is_small
+from casestar.session import read_table, reliable_checkpoint
+from casestar.sources.landing import file_catalog
 from casestar.sources.reports import bind_layouts
 
 
@@ -39,16 +39,12 @@ class ReportTables:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return spread_small_scan(self.table("report_rows"))
+        return self.table("report_rows")
 
     @cached_property
     def files(self) -> DataFrame:
         return self.table("report_files")
 
-    @cached_property
-    def small_log(self) -> bool:
-        return log_is_small(self.files)
-
     @cached_property
     def catalog(self) -> DataFrame:
         """One row per file, materialized once: every layout read filters it."""
@@ -56,7 +52,7 @@ class ReportTables:
 
     @cached_property
     def bound(self) -> DataFrame:
-        return bind_layouts(self.rows, self.files, self.small_log, catalog=self.catalog)
+        return bind_layouts(self.rows, self.files, catalog=self.catalog)
 
     @cached_property
     def harmonized(self) -> DataFrame:

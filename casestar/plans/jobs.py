@@ -32,7 +32,7 @@ def harmonize_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the layouts are unioned by name.
     """
     t = ReportTables(spark, tables_dir)
-    return reports.bind_layouts(t.rows, t.files, t.small_log, t.catalog, per_layout_reads=True).drop("layout")
+    return reports.bind_layouts(t.rows, t.files, t.catalog, per_layout_reads=True).drop("layout")
 
 
 def scan_reports_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,13 +41,17 @@ def scan_reports_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location dimension of the clean reports."""
-    return star.dim_location(ReportTables(spark, tables_dir).clean_once)
+    """Write the location dimension of the clean reports, replacing earlier contents, and return it."""
+    store = StarStore(new_work_dir(spark, "dimension"))
+    write_table(star.dim_location(ReportTables(spark, tables_dir).clean_once), store.path("dim_location"))
+    return store.read(spark, "dim_location")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The date dimension of the clean reports."""
-    return star.dim_date(ReportTables(spark, tables_dir).clean_once)
+    """Write the date dimension of the clean reports, replacing earlier contents, and return it."""
+    store = StarStore(new_work_dir(spark, "dimension"))
+    write_table(star.dim_date(ReportTables(spark, tables_dir).clean_once), store.path("dim_date"))
+    return store.read(spark, "dim_date")
 
 
 def daily_new_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,13 +151,11 @@ def country_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw copy of every landed line, written partitioned by report date and read back.
 
-    The copy is written twice, as a rerun would; the second write replaces the
-    first, so the copy stays the same.
+    Writing it again replaces the copy, so it stays the same.
     """
     t = ReportTables(spark, tables_dir)
     dest = new_work_dir(spark, "landing") + "/raw"
-    for _ in range(2):
-        landing.write_raw_copy(landing.land_raw_reports(t.rows, t.files, t.small_log), dest)
+    landing.write_raw_copy(landing.land_raw_reports(t.rows, t.files), dest)
     return spark.read.schema(RAW_COPY_SCHEMA).parquet(dest).select(*RAW_COPY_COLUMNS)
 
 
@@ -161,7 +163,7 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which files land, in arrival order, at an empty destination; the landed ones are appended."""
     t = ReportTables(spark, tables_dir)
     dest = new_work_dir(spark, "ingest") + "/raw"
-    return landing.land_new_files(t.rows, t.files, dest, small_log=t.small_log)
+    return landing.land_new_files(t.rows, t.files, dest)
 
 
 RAW_COPY_COLUMNS = ["report_date", "folder", "file_name", "file_id", "line_no"] + [f"c{i}" for i in range(1, 15)]
@@ -193,9 +195,9 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = ReportTables(spark, tables_dir)
     store = StarStore(new_work_dir(spark, "checks"))
-    star_job.build_star(spark, t.clean_with_source, t.table("quality_checks"), store, raise_on_failure=False)
     try:
-        return quality.run_quality_checks(spark, t.table("quality_checks"), store.check_tables())
+        star_job.build_star(spark, t.clean_with_source, t.table("quality_checks"), store)
+        return spark.read.parquet(store.path("quality_results"))
     except quality.QualityCheckError as err:
         return err.results
 
@@ -203,7 +205,7 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_report_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harmonized lines of the files named 2020-12-25 through 2021-01-05."""
     t = ReportTables(spark, tables_dir)
-    return reports.scan_report_range(t.rows, t.files, dt.date(2020, 12, 25), dt.date(2021, 1, 5), t.small_log)
+    return reports.scan_report_range(t.rows, t.files, dt.date(2020, 12, 25), dt.date(2021, 1, 5))
 
 
 def write_reports_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +335,7 @@ def active_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines that cannot be used, with the first reason; they are also written aside."""
     t = ReportTables(spark, tables_dir)
-    bad = audits.quarantine_reasons(t.rows, t.catalog, t.small_log)
+    bad = audits.quarantine_reasons(t.rows, t.catalog)
     dest = new_work_dir(spark, "quarantine") + "/lines"
     write_table(bad, dest)
     return spark.read.parquet(dest).select("file_id", "line_no", "reason")
@@ -488,3 +490,20 @@ CLEAN_SCHEMA = (
     "deaths bigint, recovered bigint, active bigint, incidence_rate double, "
     "case_fatality_ratio double, update_time timestamp"
 )
+
+
+def monthly_new_by_income_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly new cases and deaths per income band of countries."""
+    t = ReportTables(spark, tables_dir)
+    return analytics.monthly_new_by_income_band(t.daily, t.table("country_areas"))
+
+
+def revision_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries ranked by the share of place-days on which a running total was revised downward."""
+    return series.revision_share_by_country(ReportTables(spark, tables_dir).clean)
+
+
+def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily files expected per feed folder from 2020-03-24 to 2021-03-31, and when each landed."""
+    files = ReportTables(spark, tables_dir).files
+    return landing.expected_files(files, dt.date(2020, 3, 24), dt.date(2021, 3, 31))

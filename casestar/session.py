@@ -1,17 +1,10 @@
-"""Session-level helpers: shared work folders, table access and guarded broadcasts."""
+"""Session-level helpers: shared work folders and table access."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast in a join.  Sides are
-# counted before the hint is given; larger ones are left to a shuffle join (and
-# to AQE, which may still broadcast them after measuring their real size).
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for this session."""
@@ -36,16 +29,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    Use it on sides that are already materialized (written tables, checkpoints),
-    where the count is cheap.  Beyond the bound the side is returned unmarked and
-    the join shuffles both sides on the key.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
 
@@ -57,18 +40,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Deal a scan that yields fewer tasks than the cluster has cores over all cores.
-
-    A small Parquet file with few row groups is read by a few tasks, which then
-    also do all the per-line parsing and the map side of the first aggregation.
-    Only in that case are the rows dealt round-robin to one task per core; a
-    large scan already has many tasks and is returned as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

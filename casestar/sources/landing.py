@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from casestar.config import LAYOUTS
 from casestar.functions.dates import report_date_from_name
 from casestar.functions.text import clean_header
-from casestar.session import BROADCAST_MAX_ROWS
 
 RAW_FIELDS = [f"c{i}" for i in range(1, 15)]
 
@@ -56,35 +55,22 @@ def file_catalog(files: DataFrame) -> DataFrame:
     )
 
 
-def log_is_small(files: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether the landing log is small enough to broadcast anything derived from it.
-
-    The log's raw row count bounds every per-file table built from it; for a
-    Parquet log the count comes from file metadata.
-    """
-    return files.count() <= max_rows
-
-
-def land_raw_reports(rows: DataFrame, files: DataFrame, small_log: bool | None = None) -> DataFrame:
+def land_raw_reports(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Every report line unchanged, with its file's folder, name and report date.
 
     Repeated lines are kept.  report_date comes from the file name, so a '.v2.csv'
     copy lands under the same date as its original.
     """
     catalog = file_catalog(files).select("file_id", "folder", "file_name", "report_date")
-    if small_log is None:
-        small_log = log_is_small(files)
-    if small_log:
-        catalog = F.broadcast(catalog)
     return rows.join(catalog, "file_id").select(
         "report_date", "folder", "file_name", "file_id", "line_no", *RAW_FIELDS
     )
 
 
 def write_raw_copy(raw: DataFrame, dest: str, mode: str = "overwrite") -> None:
-    """Write the raw copy partitioned by report_date, one file set per date."""
+    """Write the raw copy partitioned by report_date, the lines of a date spread over as many files as their size asks for."""
     (
-        raw.repartition("report_date")
+        raw.hint("rebalance", "report_date")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
@@ -115,7 +101,7 @@ def ingest_new_files(files: DataFrame, landed: DataFrame | None = None) -> DataF
 
 
 def land_new_files(
-    rows: DataFrame, files: DataFrame, dest: str, landed: DataFrame | None = None, small_log: bool | None = None
+    rows: DataFrame, files: DataFrame, dest: str, landed: DataFrame | None = None
 ) -> DataFrame:
     """Append the lines of the files that land (see ``ingest_new_files``) to the raw copy at ``dest``.
 
@@ -125,9 +111,9 @@ def land_new_files(
     decisions = ingest_new_files(files, landed)
     chosen = decisions.filter(F.col("landed")).select("file_id")
     new_log = files.join(chosen, "file_id", "left_semi")
-    raw = land_raw_reports(rows.join(chosen, "file_id", "left_semi"), new_log, small_log)
+    raw = land_raw_reports(rows.join(chosen, "file_id", "left_semi"), new_log)
     (
-        raw.repartition("report_date")
+        raw.hint("rebalance", "report_date")
         .write.mode("append")
         .partitionBy("report_date")
         .parquet(dest)
@@ -151,3 +137,13 @@ def report_manifest(spark: SparkSession, start: dt.date, end: dt.date | None = N
     return days.select(
         "report_date", F.concat(F.date_format("report_date", "MM-dd-yyyy"), F.lit(".csv")).alias("file_name")
     )
+
+
+def expected_files(files: DataFrame, start: dt.date, end: dt.date | None = None) -> DataFrame:
+    """Every folder's expected daily files from start to end, with their earliest arrival or NULL."""
+    landed = files.groupBy("folder", "file_name").agg(F.min("landed_at").cast("timestamp").alias("landed_at"))
+    last = F.date_sub(F.current_date(), 1) if end is None else F.lit(end)
+    days = F.when(F.lit(start) <= last, F.sequence(F.lit(start), last))
+    expected = files.select("folder").distinct().withColumn("report_date", F.explode(days))
+    expected = expected.withColumn("file_name", F.concat(F.date_format("report_date", "MM-dd-yyyy"), F.lit(".csv")))
+    return expected.join(landed, ["folder", "file_name"], "left").select("folder", "report_date", "file_name", "landed_at")

@@ -11,7 +11,7 @@ from casestar.config import HARMONIZED_COLUMNS, HEADER_NAMES, LAYOUTS, POSITIONA
 from casestar.functions.numbers import parse_count, parse_double
 from casestar.functions.dates import report_date_from_name
 from casestar.functions.text import clean_header
-from casestar.sources.landing import file_catalog, layout_of, log_is_small
+from casestar.sources.landing import file_catalog, layout_of
 
 HARMONIZED_NAMES = [name for name, _ in HARMONIZED_COLUMNS]
 _TYPES = dict(HARMONIZED_COLUMNS)
@@ -59,7 +59,6 @@ def _select_bound(df: DataFrame, fields: dict[str, str]) -> DataFrame:
 def bind_layouts(
     rows: DataFrame,
     files: DataFrame,
-    small_log: bool | None = None,
     catalog: DataFrame | None = None,
     per_layout_reads: bool = False,
 ) -> DataFrame:
@@ -70,8 +69,7 @@ def bind_layouts(
     whose header matches no layout are left out.
 
     By default the lines are read once: the file catalog is joined on file_id
-    (broadcast when the landing log is small enough, else a shuffle join) and
-    each column takes its field from the layout's mapping.  With
+    (Spark broadcasts it if its measured size allows) and each column takes its field from the layout's mapping.  With
     ``per_layout_reads`` every layout is its own read instead (only that
     layout's files and fields, unioned by name), which suits lines stored
     apart per layout; over one shared table it scans the lines once per layout.
@@ -80,10 +78,6 @@ def bind_layouts(
     if catalog is None:
         catalog = file_catalog(files)
     catalog = catalog.filter(F.col("layout").isNotNull()).select("file_id", "layout", "report_date")
-    if small_log is None:
-        small_log = log_is_small(files)
-    if small_log:
-        catalog = F.broadcast(catalog)
     if not per_layout_reads:
         return _select_by_layout(rows.join(catalog, "file_id"))
     parts = []
@@ -114,10 +108,10 @@ def _select_by_layout(joined: DataFrame) -> DataFrame:
 
 
 def harmonize_layouts(
-    rows: DataFrame, files: DataFrame, small_log: bool | None = None, per_layout_reads: bool = False
+    rows: DataFrame, files: DataFrame, per_layout_reads: bool = False
 ) -> DataFrame:
     """Every readable report line under the harmonized, typed schema."""
-    return bind_layouts(rows, files, small_log, per_layout_reads=per_layout_reads).drop("layout")
+    return bind_layouts(rows, files, per_layout_reads=per_layout_reads).drop("layout")
 
 
 def scan_report_range(
@@ -125,7 +119,6 @@ def scan_report_range(
     files: DataFrame,
     start: dt.date,
     end: dt.date,
-    small_log: bool | None = None,
 ) -> DataFrame:
     """The harmonized lines of the files named after a date in [start, end].
 
@@ -135,7 +128,7 @@ def scan_report_range(
     """
     name_date = report_date_from_name(F.col("file_name"))
     chosen = files.filter((name_date >= F.lit(start)) & (name_date <= F.lit(end)))
-    return harmonize_layouts(rows, chosen, small_log)
+    return harmonize_layouts(rows, chosen)
 
 
 def scan_reports_positional(rows: DataFrame) -> DataFrame:

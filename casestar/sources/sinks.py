@@ -42,11 +42,12 @@ def write_table(
 ) -> None:
     """Write a Parquet table, partitioned by ``partition_by`` when given.
 
-    Rows are clustered by the partition columns first, so each partition value
-    is written by one task instead of by every task.  ``dynamic`` overwrites only
+    Rows are clustered by the partition columns first, so a partition value is written by
+    few tasks instead of by every task; Spark splits a value that holds much data over
+    several tasks and joins small ones.  ``dynamic`` overwrites only
     the partitions present in ``df``.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
