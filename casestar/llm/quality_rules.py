@@ -107,8 +107,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_rules(counted: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by measured rejections per second, best first; ``counted`` is a sample of at most ``sample_rows`` rows."""
+def order_rules(counted: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
+    """The rules by measured rejections per second on the rows of ``counted``, best first."""
     found = []
     for rule in rules:
         began = time.perf_counter()
@@ -125,7 +125,7 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
     """
     total = docs.count()
     chosen = docs.sample(min(1.0, 2 * sample_rows / max(1, total)), seed=7).limit(sample_rows)
-    ordered = order_rules(reliable_checkpoint(text_counts(chosen)), rules, sample_rows)
+    ordered = order_rules(reliable_checkpoint(text_counts(chosen)), rules)
     base = F.expr(" or ".join(f"({r.condition})" for r in BASE_RULES))
     rejected = F.when(base, True)
     for rule in ordered:
