@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from casestar.session import new_work_dir
 
 # Options that make ';'-separated headerless text round-trip NULL, '' and
 # values holding the separator, quotes or outer spaces: quoting stays on (an
@@ -56,6 +60,42 @@ def write_table(
     writer.parquet(dest)
 
 
+REPLACEMENT_SCHEMA = "copy string, partition_by array<string>, done boolean"
+
+
+def replace_table(df: DataFrame, dest: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a table, or the partitions present in ``df``, so that a stop midway loses nothing.
+
+    ``df`` may read the table itself.  Its rows are first written to a copy in the shared
+    checkpoint folder, and the copy is noted beside the table.  If the overwrite is stopped,
+    ``finish_replacement`` repeats it from the copy.
+    """
+    spark = df.sparkSession
+    copy = new_work_dir(spark, "replacement")
+    df.write.parquet(copy)
+    _note_replacement(spark, dest, copy, partition_by, done=False)
+    _overwrite_from(spark, df.schema, dest, copy, partition_by)
+
+
+def finish_replacement(spark: SparkSession, dest: str) -> None:
+    """Repeat a replacement of the table at ``dest`` that was stopped; call it before reading a table to change it."""
+    notes = f"{dest}_replacements"
+    if table_exists(spark, notes, REPLACEMENT_SCHEMA):
+        noted = read_table_at(spark, notes, REPLACEMENT_SCHEMA).groupBy("copy", "partition_by").agg(F.bool_or("done").alias("done"))
+        for r in noted.where("not done").collect():
+            _overwrite_from(spark, spark.read.parquet(r["copy"]).schema, dest, r["copy"], r["partition_by"])
+
+
+def _overwrite_from(spark: SparkSession, schema: StructType, dest: str, copy: str, partition_by: Sequence[str]) -> None:
+    write_table(spark.read.schema(schema).parquet(copy), dest, partition_by, dynamic=bool(partition_by))
+    _note_replacement(spark, dest, copy, partition_by, done=True)
+
+
+def _note_replacement(spark: SparkSession, dest: str, copy: str, partition_by: Sequence[str], done: bool) -> None:
+    note = spark.createDataFrame([(copy, list(partition_by), done)], REPLACEMENT_SCHEMA)
+    note.coalesce(1).write.mode("append").parquet(f"{dest}_replacements")
+
+
 def read_table_at(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table read with its declared schema (an empty table reads as no rows)."""
     return spark.read.schema(schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casestar.operators.cleaning import standardize_places
 from casestar.session import reliable_checkpoint
 from casestar.sources.reports import bind_file_lines
-from casestar.sources.sinks import read_table_at, table_exists, write_table
+from casestar.sources.sinks import finish_replacement, read_table_at, replace_table, table_exists
 
 LATEST_SCHEMA = (
     "combined_key string, report_date date, confirmed bigint, deaths bigint, recovered bigint, "
@@ -34,14 +34,16 @@ def latest_by_place_stream(arrivals: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, dest: str, schema: str, key: str) -> None:
-    """Replace the rows of ``dest`` whose key appears in ``updates`` and add new keys."""
+    """Replace the rows of ``dest`` whose key appears in ``updates`` and add new keys.
+
+    An earlier upsert that was stopped while it replaced the table is completed first.
+    """
     updates = reliable_checkpoint(updates)
+    finish_replacement(spark, dest)
     if table_exists(spark, dest, schema):
         current = read_table_at(spark, dest, schema)
-        merged = reliable_checkpoint(current.join(updates.select(key), key, "left_anti").unionByName(updates))
-    else:
-        merged = updates
-    write_table(merged, dest)
+        updates = current.join(updates.select(key), key, "left_anti").unionByName(updates)
+    replace_table(updates, dest)
 
 
 def start_latest_by_place(arrivals: DataFrame, rows: DataFrame, dest: str, checkpoint: str):

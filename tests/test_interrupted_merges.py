@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from casestar.plans import merges
 from casestar.plans.derived import ReportTables
-from casestar.plans.tables import StarStore
+from casestar.plans.tables import STAR_TABLES, StarStore
 from casestar.session import new_work_dir
+from casestar.sources import sinks
 from casestar.sources.sinks import write_table
+from casestar.streaming.latest_by_place import upsert_by_key
 from casestar.streaming.star_refresh import read_daily, refresh_batch
 
 
@@ -26,6 +29,53 @@ def test_replay_writes_totals_that_an_interrupted_batch_did_not(spark, sf0001):
     assert got == {tuple(r) for r in t.daily.select(*columns).collect()} and got
 
 
+class Stopped(Exception):
+    """Stands for a job that ends in the middle of an overwrite."""
+
+
+def stop_overwrites_of(monkeypatch, name):
+    """Let the next overwrite of the table ``name`` leave an empty table and stop."""
+    write = sinks.write_table
+
+    def write_or_stop(df, dest, *args, **kwargs):
+        if dest.endswith(name):
+            monkeypatch.setattr(sinks, "write_table", write)
+            df.limit(0).write.mode("overwrite").parquet(dest)
+            raise Stopped
+        write(df, dest, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_table", write_or_stop)
+
+
+def test_merge_after_stopped_overwrites_loses_no_rows(spark, sf0001, monkeypatch):
+    t = ReportTables(spark, sf0001)
+    store = StarStore(new_work_dir(spark, "stopped"))
+    store.create_tables(spark)
+    merges.merge_files(spark, store, t)
+    names = ("staging", "fact_cases", "dim_location", "dim_date")
+    whole = {name: sorted(map(str, store.read(spark, name).collect())) for name in names}
+    one_file = t.files.where(F.col("file_id") == t.rows.agg(F.max("file_id")).first()[0])
+    batch = ReportTables(spark, sf0001, rows=merges.lines_of(t.rows, one_file), files=one_file)
+    for table in ("staging", "fact_cases", "dim_location"):
+        stop_overwrites_of(monkeypatch, table)
+        with pytest.raises(Stopped):
+            sinks.replace_table(store.read(spark, table), store.path(table), STAR_TABLES[table][1])
+        assert store.read(spark, table).isEmpty()
+    merges.merge_files(spark, store, batch)
+    assert {name: sorted(map(str, store.read(spark, name).collect())) for name in names} == whole
+
+
+def test_upsert_after_a_stopped_one_keeps_all_keys(spark, monkeypatch):
+    dest, schema = f"{new_work_dir(spark, 'upsert')}/latest", "k string, v int"
+    upsert = lambda *rows: upsert_by_key(spark, spark.createDataFrame(rows, schema), dest, schema, "k")
+    upsert(("a", 1), ("b", 1))
+    stop_overwrites_of(monkeypatch, "latest")
+    with pytest.raises(Stopped):
+        upsert(("b", 2))
+    upsert(("b", 2), ("c", 2))
+    assert {tuple(r) for r in spark.read.parquet(dest).collect()} == {("a", 1), ("b", 2), ("c", 2)}
+
+
 def test_backfill_without_rows_empties_the_date(spark, sf0001):
     t = ReportTables(spark, sf0001)
     store = StarStore(new_work_dir(spark, "backfill-test"))
