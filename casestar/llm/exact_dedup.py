@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casestar.llm.batches import values
-from casestar.session import read_table, reliable_checkpoint
+from casestar.llm.batches import materialize, values
+from casestar.session import read_table
 
 DIGEST_BYTES = 32
 ROWS_PER_RANGE = 200_000
@@ -120,7 +120,7 @@ def exact_duplicates(docs: DataFrame, largest: bool = True) -> DataFrame:
     and its text all count in ``group_size`` and share that document's fate.  Other
     columns are ignored; an empty table gives an empty result.
     """
-    digests = reliable_checkpoint(text_digests(docs))
+    digests = materialize(text_digests(docs))
     groups = merge_digests(digests, largest)
     return digests.join(groups, "digest").select(
         "doc_id",

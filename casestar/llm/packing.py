@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casestar.llm.batches import values
-from casestar.session import read_table, reliable_checkpoint
+from casestar.llm.batches import materialize, values
+from casestar.session import read_table
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
@@ -108,7 +108,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) ->
     ``sequence_id`` and ``offset`` in the sequence; ids are unsigned 32-bit, little-endian.  A null or empty text is one separator.
     Rows that repeat a document are packed each on their own.
     """
-    tokens, kind = reliable_checkpoint(tokenize(docs, tokenizer_path)), _id_type(tokenizer_path)
+    tokens, kind = materialize(tokenize(docs, tokenizer_path)), _id_type(tokenizer_path)
     spread = tokens.agg(*(f(F.col("place")[i]) for i in range(DIMENSIONS) for f in (F.avg, F.stddev_pop))).first()
     middle = np.array([x or 0.0 for x in spread[::2]])
     width = np.array([x or 1.0 for x in spread[1::2]])

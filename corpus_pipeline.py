@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.llm import exact_dedup, language_id, near_duplicates, packing, pii
-from casestar.session import read_table, reliable_checkpoint
+from casestar.llm.batches import materialize
+from casestar.session import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     The dropped ids are written out first, so that Spark knows their size and moves the
     texts only if there are too many ids to broadcast.
     """
-    return docs.join(reliable_checkpoint(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,5 +66,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the document table and return the packed pieces."""
     docs = read_table(spark, tables_dir, "documents")
     for _, stage in STAGES:
-        docs = reliable_checkpoint(stage(spark, docs, tables_dir))
+        docs = materialize(stage(spark, docs, tables_dir))
     return docs
