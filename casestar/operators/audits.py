@@ -217,3 +217,46 @@ def distinct_counts(clean: DataFrame) -> DataFrame:
         F.count_distinct("state").alias("states"),
         F.count_distinct(KEY).alias("places"),
     )
+
+
+def mixed_level_days(clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """Days on which a country was reported both as a whole and by parts, so that its totals count people twice."""
+    is_whole = F.col("admin2").isNull() & F.col("state").isNull()
+    whole = clean.filter(is_whole).select(
+        "country", "report_date", KEY, "datekey", F.col("confirmed").alias("whole_confirmed")
+    )
+    parts = clean.filter(~is_whole).groupBy("country", "report_date").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("confirmed").alias("parts_confirmed")
+    )
+    increments = fact.select(KEY, "datekey", F.col("new_confirmed").alias("whole_new_confirmed"))
+    return whole.join(parts, ["country", "report_date"]).join(increments, [KEY, "datekey"]).select(
+        "country", "report_date", "whole_confirmed", "whole_new_confirmed", "parts", "parts_confirmed"
+    )
+
+
+def place_lookup_coverage_by_country(clean: DataFrame, places: DataFrame) -> DataFrame:
+    """Per country: reporting places, those the place lookup knows, and their residents.
+
+    No resident counts twice: a matched state gives way to its matched counties, and a
+    matched whole country to any of its matched parts.
+    """
+    known = places.groupBy(KEY).agg(
+        F.min_by(F.struct("admin2", "province_state", "population", F.lit(True).alias("matched")), "uid").alias("p")
+    )
+    found = clean.select("country", KEY).distinct().join(known, KEY, "left").select("country", "p.*")
+    county = F.col("admin2").isNotNull()
+    states = found.groupBy("country", "province_state").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.count("matched").alias("matched"),
+        F.max(county).alias("has_county"),
+        F.sum(F.when(county, F.col("population"))).alias("in_counties"),
+        F.sum(F.when(~county, F.col("population"))).alias("above"),
+    )
+    part = F.col("province_state").isNotNull() | F.col("has_county")
+    return states.groupBy("country").agg(
+        F.sum("places").alias("places"),
+        F.sum("matched").alias("matched"),
+        F.when(F.max(part), F.sum(F.when(part, F.when(F.col("has_county"), F.col("in_counties")).otherwise(F.col("above")))))
+        .otherwise(F.sum("above"))
+        .alias("population"),
+    )

@@ -156,3 +156,17 @@ def update_from(
         for c in target.columns
     ]
     return joined.select(*out)
+
+
+def restate_increments(fact: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The fact with downward revisions shown as negative increments instead of 0.
+
+    ``revisions`` has a row per place, date and revised measure (``series.downward_revisions``).
+    """
+    drop_of = lambda m: F.max(F.when(F.col("measure") == m, -F.col("drop"))).alias(f"_{m}")
+    measures = ("confirmed", "deaths", "recovered")
+    corrections = revisions.groupBy(
+        "combined_key", F.date_format("report_date", "yyyyMMdd").cast("int").alias("datekey")
+    ).agg(*[drop_of(m) for m in measures])
+    restated = {f"new_{m}": F.coalesce(f"_{m}", f"new_{m}") for m in measures}
+    return fact.join(corrections, ["combined_key", "datekey"], "left").withColumns(restated).select(*FACT_COLUMNS)

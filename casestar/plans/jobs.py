@@ -19,7 +19,7 @@ from casestar.plans.derived import ReportTables
 from casestar.plans.tables import StarStore
 from casestar.session import new_work_dir
 from casestar.sources import landing, reports
-from casestar.sources.sinks import read_delimited, write_delimited, write_table
+from casestar.sources.sinks import append_delimited, read_delimited, read_table_at, write_delimited, write_table
 
 # The landing time before which files form the existing star in the merge jobs.
 MERGE_CUTOFF = dt.datetime(2020, 12, 1)
@@ -507,3 +507,36 @@ def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily files expected per feed folder from 2020-03-24 to 2021-03-31, and when each landed."""
     files = ReportTables(spark, tables_dir).files
     return landing.expected_files(files, dt.date(2020, 3, 24), dt.date(2021, 3, 31))
+
+
+def append_staging_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows from the merge cutoff on, exported as text and appended to a staging table that holds the earlier ones."""
+    clean = ReportTables(spark, tables_dir).clean
+    root = new_work_dir(spark, "append")
+    later = F.col("report_date") >= F.lit(MERGE_CUTOFF.date())
+    write_table(clean.filter(~later), f"{root}/staging")
+    write_delimited(clean.filter(later), f"{root}/export")
+    append_delimited(spark, f"{root}/export", f"{root}/staging", CLEAN_SCHEMA)
+    return read_table_at(spark, f"{root}/staging", CLEAN_SCHEMA)
+
+
+def restate_revised_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written fact after an update that shows downward revisions as negative increments."""
+    store = StarStore(new_work_dir(spark, "restated"))
+    store.create_tables(spark)
+    star_job.write_staging(ReportTables(spark, tables_dir).clean_with_source, store)
+    star_job.publish_star(spark, store)
+    merges.restate_fact(spark, store)
+    return store.read(spark, "fact_cases")
+
+
+def mixed_level_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a country was reported both as a whole and by parts."""
+    t = ReportTables(spark, tables_dir)
+    return audits.mixed_level_days(t.clean, t.fact_increments)
+
+
+def place_lookup_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each country's reporting places the place lookup knows, and their residents."""
+    t = ReportTables(spark, tables_dir)
+    return audits.place_lookup_coverage_by_country(t.clean_once, t.table("place_lookup"))

@@ -2,39 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from casestar.session import new_work_dir
+from casestar.session import new_work_dir, reliable_checkpoint
 
 # Options that make ';'-separated headerless text round-trip NULL, '' and
 # values holding the separator, quotes or outer spaces: quoting stays on (an
 # empty string is written as ""), NULL is written as \N, and no whitespace is
-# trimmed.
+# trimmed.  Backslashes and line breaks inside text are written as the codes below,
+# so that text reading \N stays text and a row is one line, at which a file can be split.
 DELIMITED_OPTIONS = {
     "sep": ";",
     "header": "false",
     "quote": '"',
-    "escape": "\\",
+    "escape": '"',
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
+TEXT_CODES = {"\\": "\\b", "\n": "\\n", "\r": "\\r"}
+
+
+def _recode_text(df: DataFrame, codes: Iterable[tuple[str, str]]) -> DataFrame:
+    """Replace, in order, each first text of ``codes`` by its second in all string columns."""
+
+    def recoded(name: str) -> Column:
+        out = F.col(name)
+        for old, new in codes:
+            out = F.replace(out, F.lit(old), F.lit(new))
+        return out.alias(name)
+
+    return df.select(*[recoded(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema])
 
 
 def write_delimited(df: DataFrame, dest: str, mode: str = "overwrite") -> None:
     """Export rows as ';'-separated text without a header."""
-    df.write.mode(mode).options(**DELIMITED_OPTIONS).csv(dest)
+    _recode_text(df, list(TEXT_CODES.items())).write.mode(mode).options(**DELIMITED_OPTIONS).csv(dest)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read ';'-separated text written by ``write_delimited``, binding fields by position."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **DELIMITED_OPTIONS).csv(path)
+    """Read ';'-separated text written by ``write_delimited``, binding fields by position.
+
+    Reading fails if a field does not fit its column.
+    """
+    rows = spark.read.schema(schema).options(mode="FAILFAST", **DELIMITED_OPTIONS).csv(path)
+    return _recode_text(rows, [(code, text) for text, code in reversed(TEXT_CODES.items())])
+
+
+def append_delimited(spark: SparkSession, path: str, dest: str, schema: str) -> None:
+    """Append exported text to the Parquet table at ``dest``.
+
+    All fields are parsed before the table is touched, so a field that does not fit its
+    column leaves the table as it was.
+    """
+    write_table(reliable_checkpoint(read_delimited(spark, path, schema)), dest, mode="append")
 
 
 def write_table(

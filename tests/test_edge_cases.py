@@ -262,7 +262,7 @@ def test_clean_keeps_latest_update_and_rejects_missing_country(spark):
 
 def test_delimited_export_round_trips(spark):
     # Made-up values chosen to stress the separator, quoting and NULL handling.
-    values = [("a;b", 1), ("", 2), (None, 3), (' p "q" ', 4), ("line\nbreak", 5)]
+    values = [("a;b", 1), ("", 2), (None, 3), (' p "q" ', 4), ("line\nbreak", 5), ("\\N", 6), ('\\n\\"\\', 7), ("\r\n", 8)]
     df = spark.createDataFrame(values, "s string, n int")
     dest = new_work_dir(spark, "delimited-test")
     write_delimited(df, dest)
