@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A whole decimal number: optional sign, digits, optionally a fraction of zeros.
 _WHOLE = r"^[+-]?[0-9]+(\.0+)?\z"
+# A decimal number, optionally with an exponent; a cast alone also takes '5d' or '0x1p3'.
+_DECIMAL = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?\z"
 
 
 def parse_count(col: Column) -> Column:
@@ -20,9 +22,9 @@ def parse_count(col: Column) -> Column:
 
 
 def parse_double(col: Column) -> Column:
-    """A double from text with outer spaces ignored, or NULL when it does not parse or is blank."""
+    """A double from decimal text with outer spaces ignored; NULL for any other text."""
     text = F.trim(col)
-    return F.when(text != F.lit(""), text).try_cast("double")
+    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
 
 
 def percent_ratio(numerator: Column, denominator: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,8 +170,13 @@ DEFAULT_COUNTRIES = ("US", "China", "Korea, South", "Taiwan")
 
 
 def filter_countries(clean: DataFrame, names: Sequence[str] = DEFAULT_COUNTRIES) -> DataFrame:
-    """Clean rows whose country equals one of ``names`` exactly."""
-    return clean.filter(F.col("country").isin(list(names)))
+    """Clean rows whose country equals one of ``names`` exactly.
+
+    A place key ends with its country.  Spark can apply that first condition before it
+    resolves repeated reports of a place, so other countries' lines are never shuffled.
+    """
+    by_key = [F.col("combined_key").endswith(name) for name in names]
+    return clean.filter(reduce(or_, by_key, F.lit(False))).filter(F.col("country").isin(list(names)))
 
 
 def active_cases(clean: DataFrame) -> DataFrame:

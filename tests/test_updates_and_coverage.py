@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from casestar.operators import audits
+from casestar.functions.numbers import parse_double
+from casestar.operators import audits, cleaning
 from casestar.plans import jobs
 from casestar.session import new_work_dir
 from casestar.sources.sinks import append_delimited, write_delimited
@@ -65,3 +66,16 @@ def test_mixed_levels_and_lookup_coverage(spark):
     )
     found = {tuple(r) for r in audits.place_lookup_coverage_by_country(clean, places).collect()}
     assert found == {("Peru", 3, 2, 400), ("US", 3, 3, 90), ("Chad", 1, 0, None), ("Mali", 1, 1, None)}
+
+
+def test_only_decimal_text_is_a_double(spark):
+    texts = ["5", " -1.5 ", "1e3", ".5", "5d", "1f", "0x1p3", "NaN", "", "1.2.3", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    assert [r[0] for r in df.select(parse_double(F.col("t"))).collect()] == [5.0, -1.5, 1000.0, 0.5] + [None] * 7
+
+
+def test_country_filter_runs_before_the_shuffle(spark, sf0001):
+    """The condition on the place key is below the aggregation that resolves repeated reports."""
+    plan = jobs.filter_countries(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "EndsWith" in plan[plan.index("Aggregate") :]
+    assert cleaning.filter_countries(jobs.dim_location(spark, sf0001), []).isEmpty()
