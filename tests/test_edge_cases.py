@@ -200,9 +200,9 @@ def _logs(spark):
 
 def test_layouts_bind_by_header(spark):
     rows, files = _logs(spark)
-    for small in (True, False):
-        out = {(r.file_id, r.line_no): r for r in harmonize_layouts(rows, files, small).collect()}
-        assert len(harmonize_layouts(rows, files, small).collect()) == 3
+    for per_layout_reads in (True, False):
+        out = {(r.file_id, r.line_no): r for r in harmonize_layouts(rows, files, per_layout_reads).collect()}
+        assert len(harmonize_layouts(rows, files, per_layout_reads).collect()) == 3
         king = out[(1, 2)]
         assert (king.admin2, king.province_state, king.latitude, king.confirmed, king.recovered) == ("King", "Washington", 1.5, 10, None)
         hubei = out[(2, 2)]
@@ -214,8 +214,8 @@ def test_layouts_bind_by_header(spark):
 
 def test_layout_per_read_and_single_read_agree(spark):
     rows, files = _logs(spark)
-    a = sorted(map(tuple, harmonize_layouts(rows, files, True, per_layout_reads=True).collect()))
-    b = sorted(map(tuple, harmonize_layouts(rows, files, True).collect()))
+    a = sorted(map(tuple, harmonize_layouts(rows, files, per_layout_reads=True).collect()))
+    b = sorted(map(tuple, harmonize_layouts(rows, files).collect()))
     assert a == b
 
 
