@@ -121,6 +121,21 @@ def distances(text: str, profiles: Profiles, size: int = PROFILE_SIZE) -> np.nda
     return apart.mean(axis=0) / size
 
 
+def _predict(texts: pa.Array, profiles: Profiles) -> tuple[pa.Array, pa.Array]:
+    """The best language of every text and its score."""
+    langs, scores = [], []
+    for text in values(texts):
+        far = distances(text, profiles) if text else None
+        if far is None:
+            langs.append(UNDETERMINED)
+            scores.append(0.0)
+        else:
+            weights = np.exp(SHARPNESS * (far.min() - far))
+            langs.append(profiles.languages[int(far.argmin())])
+            scores.append(float(1 / weights.sum()))
+    return pa.array(langs, pa.string()), pa.array(scores, pa.float64())
+
+
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``, from its whole text alone.
 
@@ -130,23 +145,28 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = [], []
-            for text in values(batch.column(1)):
-                far = distances(text, profiles) if text else None
-                if far is None:
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                else:
-                    weights = np.exp(SHARPNESS * (far.min() - far))
-                    langs.append(profiles.languages[int(far.argmin())])
-                    scores.append(float(1 / weights.sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_predict(batch.column(1), profiles)], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         predict, "doc_id long, lang_pred string, score double"
     )
 
 
+def language_of(text: Column, profiles: Profiles) -> Column:
+    """The language that ``identify`` gives a text, as a column."""
+
+    @F.arrow_udf("string")
+    def predict(texts: pa.Array) -> pa.Array:
+        return _predict(texts, profiles)[0]
+
+    return predict(text.cast("string"))
+
+
+def has_letters(text: Column) -> Column:
+    """Whether there is anything in a text to tell its language by; false for a null text."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def held_out() -> Column:
     """A quarter of the documents, chosen by id, is never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

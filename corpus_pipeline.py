@@ -27,9 +27,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text to tell a language by."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    """Add each document's language as ``lang_pred`` and drop the documents without a letter.
+
+    Without labelled documents to learn from, the language is ``und`` and all texts with letters stay.
+    """
+    language = language_id.language_of(F.col("text"), language_id.learn_profiles(docs))
+    return docs.where(language_id.has_letters(F.col("text"))).withColumn("lang_pred", language)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
