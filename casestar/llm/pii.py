@@ -2,9 +2,10 @@
 
 Everything is built from Spark's own functions.  A kind's pattern cuts a text into the
 matches and the pieces between them; the running lengths of both give each match's place,
-so the work grows with the text however many matches it has.  The patterns take whole
-runs at once (possessive) and only try a run's first character, which finds the same
-leftmost matches as the plain form without its quadratic time on long runs.
+and context is read from the text around it, other matches included.  The work grows with
+the text however many matches it has.  The patterns take whole runs at once (possessive)
+and only try a run's first character, which finds the same leftmost matches as the plain
+form without its quadratic time on long runs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from casestar.session import read_table
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
 CONTEXT_BONUS = 0.3
+BLOCK_CHARS = 64
 
 
 def _digits(value: Column) -> Column:
@@ -96,37 +98,46 @@ SCORED_KINDS = (
 KINDS = BASE_KINDS + SCORED_KINDS
 
 
-def _with_matches(rows: DataFrame, text: str, kind: Kind) -> DataFrame:
-    """Add ``pieces`` (the text between matches) and ``matches``: start, end and whether each counts."""
-    pattern = F.lit(kind.pattern)
+def _between(start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, taken from the column ``blocks``."""
+    first = F.floor(start / BLOCK_CHARS)
+    held = F.slice("blocks", (first + 1).cast("int"), (F.floor(end / BLOCK_CHARS) - first + 1).cast("int"))
+    return F.substring(F.array_join(held, ""), (start - first * BLOCK_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+
+def _with_found(rows: DataFrame, text: str, kind: Kind) -> DataFrame:
+    """Add ``found``, the spans that count, and ``blocks``, the text in pieces of BLOCK_CHARS if a match was confirmed.
+
+    A span's place in the text leads to its blocks at once, so looking around a match
+    costs the same wherever it lies and whatever other matches are near.
+    """
     none = F.array().cast("array<string>")
     rows = rows.withColumn(
-        "values", F.when(F.col(text).rlike(kind.hint), F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(none)
-    ).withColumn("pieces", F.when(F.size("values") > 0, F.split(text, kind.pattern, -1)).otherwise(F.array(F.col(text))))
+        "values", F.when(F.col(text).rlike(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))).otherwise(none)
+    ).withColumn("pieces", F.when(F.size("values") > 0, F.split(text, kind.pattern, -1)).otherwise(none))
     rows = rows.withColumn(
         "lengths", F.zip_with(F.slice("pieces", F.lit(1), F.size("values")), "values", lambda p, v: (F.length(p) + F.length(v)).cast("long"))
     )
     rows = rows.withColumn("offsets", F.when(F.size("values") > 0, offsets(F.col("lengths"))).otherwise(F.array().cast("array<long>")))
 
-    def judged(value: Column, i: Column) -> Column:
+    def placed(value: Column, i: Column) -> Column:
         end = F.get("offsets", i) + F.get("lengths", i)
-        before = F.substring(F.get("pieces", i), -CONTEXT_CHARS, CONTEXT_CHARS)
-        after = F.substring(F.get("pieces", i + 1), 1, CONTEXT_CHARS)
-        near = F.concat_ws("\n", before, after).rlike(f"(?i)(?:{kind.context})")
-        score = F.when(kind.confirm(value), F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)).otherwise(0.0)
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            (end - F.length(value)).alias("start"),
-            end.alias("end"),
-            F.least(score, F.lit(1.0)).alias("score"),
-            value.alias("value"),
-        )
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
-    return rows.withColumn("matches", F.transform("values", judged)).drop("values", "lengths", "offsets")
+    rows = rows.withColumn("confirmed", F.filter(F.transform("values", placed), lambda m: kind.confirm(m["value"])))
+    rows = rows.withColumn(
+        "blocks", F.when(F.size("confirmed") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))).otherwise(none)
+    )
 
+    def scored(match: Column) -> Column:
+        before = _between(F.greatest(match["start"] - CONTEXT_CHARS, F.lit(0)), match["start"])
+        after = _between(match["end"], match["end"] + CONTEXT_CHARS)
+        near = F.concat_ws("\n", before, after).rlike(f"(?i)(?:{kind.context})")
+        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+        return F.struct(F.lit(kind.name).alias("kind"), match["start"], match["end"], F.least(score, F.lit(1.0)).alias("score"), match["value"])
 
-def _counts(match: Column) -> Column:
-    return match["score"] >= MIN_SCORE
+    found = F.filter(F.transform("confirmed", scored), lambda m: m["score"] >= MIN_SCORE)
+    return rows.withColumn("found", found).drop("values", "pieces", "lengths", "offsets", "confirmed")
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -137,8 +148,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     for kind in KINDS:
-        rows = _with_matches(rows, "text", kind)
-        rows = rows.withColumn(f"found_{kind.name}", F.filter("matches", _counts)).drop("matches", "pieces")
+        rows = _with_found(rows, "text", kind).withColumnRenamed("found", f"found_{kind.name}").drop("blocks")
     return rows.select("doc_id", *(f"found_{k.name}" for k in KINDS))
 
 
@@ -151,12 +161,11 @@ def mask_spans(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     for kind in KINDS:
-        rows = _with_matches(rows, "text", kind)
-        kept = lambda m: F.when(_counts(m), F.lit(f"[{kind.name.upper()}]")).otherwise(m["value"])
-        joined = F.array_join(
-            F.transform("pieces", lambda piece, i: F.concat(piece, F.coalesce(kept(F.get("matches", i)), F.lit("")))), ""
-        )
-        rows = rows.select("row", F.when(F.size("matches") > 0, joined).otherwise(F.col("text")).alias("text"))
+        rows = _with_found(rows, "text", kind)
+        masked = lambda m, i: F.concat(_between(F.coalesce(F.get("found", i - 1)["end"], F.lit(0)), m["start"]), F.lit(f"[{kind.name.upper()}]"))
+        rest = _between(F.element_at("found", -1)["end"], F.length("text"))
+        joined = F.concat(F.array_join(F.transform("found", masked), ""), rest)
+        rows = rows.select("row", F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"))
     return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

@@ -59,6 +59,16 @@ def test_masking_keeps_columns_and_leaves_no_personal_data(spark):
     assert not any(_plain_spans(t, kind) for t in texts.values() for kind in PLAIN_KINDS)
 
 
+def test_context_reaches_past_other_matches(spark):
+    # Made-up numbers; the third one begins 31 characters after the word does, the fourth one 44.
+    numbers = ["123-45-6789", "234-56-7890", "345-67-8901", "456-78-9012", "567-89-0123"]
+    text = "é" * 100 + " ssn: " + ", ".join(numbers)
+    docs = spark.createDataFrame([(1, text), (2, ", ".join(numbers[:2]) + " is my SSN")], "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.found_ssn] for r in pii.find_spans(docs).collect()}
+    assert found == {1: numbers[:3], 2: numbers[:2]}
+    assert texts_of(pii.mask_spans(docs)) == {1: "é" * 100 + " ssn: [SSN], [SSN], [SSN], " + ", ".join(numbers[3:]), 2: "[SSN], [SSN] is my SSN"}
+
+
 def test_rule_counts_match_plain_counts(spark):
     docs = documents(spark)
     texts = texts_of(docs)
