@@ -49,6 +49,10 @@ class Kind:
 
     ``hint`` is a pattern that every text with a match contains, tried first because it is
     cheap.  A confirmed match has the score ``score``, raised when a ``context`` word is near.
+
+    With ``head``, the pattern takes only so many characters of a match and its first group
+    looks ahead to the longest value they may begin.  Words at its end may be none of it, so
+    the longest form without some of them that is confirmed counts.
     """
 
     name: str
@@ -57,6 +61,7 @@ class Kind:
     confirm: Callable[[Column], Column]
     score: float
     context: str
+    head: int = 0
 
 
 # Kinds whose confirmed matches always count.
@@ -86,8 +91,8 @@ BASE_KINDS = (
 SCORED_KINDS = (
     Kind(
         "iban", "[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        _mod_97_is_one, 0.8, "iban|account|bank",
+        r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])))[A-Z]{2}[0-9]{2}",
+        _mod_97_is_one, 0.8, "iban|account|bank", head=4,
     ),
     Kind(
         "ssn", "[0-9]-[0-9]{2}-[0-9]",
@@ -105,6 +110,23 @@ def _between(start: Column, end: Column) -> Column:
     return F.substring(F.array_join(held, ""), (start - first * BLOCK_CHARS + 1).cast("int"), (end - start).cast("int"))
 
 
+def _longest_confirmed(value: Column, kind: Kind) -> Column:
+    """``value`` without as few of its last words as it takes to be confirmed, or null."""
+    words = F.split(value, " ")
+    forms = F.transform(F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, F.lit(1), n), " "))
+    return F.get(F.filter(forms, kind.confirm), F.lit(0))
+
+
+def _apart(spans: Column) -> Column:
+    """``spans`` without those that begin inside an earlier one that stays."""
+    overlap = F.exists(F.transform(spans, lambda s, i: s["start"] < F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))), lambda x: x)
+    ended = lambda kept: F.coalesce(F.get(kept, F.size(kept) - 1)["end"], F.lit(0))
+    one_by_one = F.aggregate(
+        spans, F.slice(spans, 1, 0), lambda kept, s: F.when(s["start"] >= ended(kept), F.concat(kept, F.array(s))).otherwise(kept)
+    )
+    return F.when(overlap, one_by_one).otherwise(spans)
+
+
 def _with_found(rows: DataFrame, text: str, kind: Kind) -> DataFrame:
     """Add ``found``, the spans that count, and ``blocks``, the text in pieces of BLOCK_CHARS if a match was confirmed.
 
@@ -113,18 +135,28 @@ def _with_found(rows: DataFrame, text: str, kind: Kind) -> DataFrame:
     """
     none = F.array().cast("array<string>")
     rows = rows.withColumn(
-        "values", F.when(F.col(text).rlike(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))).otherwise(none)
+        "values", F.when(F.col(text).rlike(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))).otherwise(none)
     ).withColumn("pieces", F.when(F.size("values") > 0, F.split(text, kind.pattern, -1)).otherwise(none))
+    taken = lambda value: F.lit(kind.head) if kind.head else F.length(value)
     rows = rows.withColumn(
-        "lengths", F.zip_with(F.slice("pieces", F.lit(1), F.size("values")), "values", lambda p, v: (F.length(p) + F.length(v)).cast("long"))
+        "lengths", F.zip_with(F.slice("pieces", F.lit(1), F.size("values")), "values", lambda p, v: (F.length(p) + taken(v)).cast("long"))
     )
     rows = rows.withColumn("offsets", F.when(F.size("values") > 0, offsets(F.col("lengths"))).otherwise(F.array().cast("array<long>")))
 
     def placed(value: Column, i: Column) -> Column:
-        end = F.get("offsets", i) + F.get("lengths", i)
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
-
-    rows = rows.withColumn("confirmed", F.filter(F.transform("values", placed), lambda m: kind.confirm(m["value"])))
+        start = F.get("offsets", i) + F.get("lengths", i) - taken(value)
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+    def shortened(match: Column) -> Column:
+        value = _longest_confirmed(match["value"], kind)
+        return F.struct(match["start"], (match["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    matches = F.transform("values", placed)
+    if kind.head:
+        rows = rows.withColumn("confirmed", F.filter(F.transform(matches, shortened), lambda m: m["value"].isNotNull()))
+        rows = rows.withColumn("confirmed", _apart(F.col("confirmed")))
+    else:
+        rows = rows.withColumn("confirmed", F.filter(matches, lambda m: kind.confirm(m["value"])))
     rows = rows.withColumn(
         "blocks", F.when(F.size("confirmed") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))).otherwise(none)
     )

@@ -69,6 +69,21 @@ def test_context_reaches_past_other_matches(spark):
     assert texts_of(pii.mask_spans(docs)) == {1: "é" * 100 + " ssn: [SSN], [SSN], [SSN], " + ", ".join(numbers[3:]), 2: "[SSN], [SSN] is my SSN"}
 
 
+def test_account_numbers_end_before_the_words_that_follow(spark):
+    # Well-known example numbers, in made-up sentences.
+    spain, britain = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"
+    texts = {
+        f"IBAN {spain} BIC CAIXESBB": "IBAN [IBAN] BIC CAIXESBB",
+        f"{spain} {britain} {spain} {britain}": "[IBAN] [IBAN] [IBAN] [IBAN]",
+        f"NO 1 AB12 3456 7890 {spain}, {britain.replace(' ', '')} OK": "NO 1 AB12 3456 7890 [IBAN], [IBAN] OK",
+        f"{spain[:-1]}3 BIC": f"{spain[:-1]}3 BIC",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert list(texts_of(pii.mask_spans(docs).orderBy("doc_id")).values()) == list(texts.values())
+    for row in pii.find_spans(docs).collect():
+        assert all(list(texts)[row.doc_id][s.start : s.end] == s.value for s in row.found_iban)
+
+
 def test_rule_counts_match_plain_counts(spark):
     docs = documents(spark)
     texts = texts_of(docs)
