@@ -10,3 +10,14 @@ def test_unlabelled_documents_with_letters_stay(spark):
     docs = documents(spark)
     kept = texts_of(corpus_pipeline.keep_known_languages(spark, docs, ""))
     assert kept == {i: t for i, t in texts_of(docs).items() if any(map(str.isalpha, t or ""))}
+
+
+def test_rows_that_share_or_lack_an_id_are_documents_of_their_own(spark):
+    a, b, c = ("one two three four five six", "seven eight nine ten eleven", "twelve thirteen fourteen")
+    rows = [(5, a), (5, b), (9, a), (7, c), (7, c), (None, a), (None, "no id")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    keyed = corpus_pipeline.keep_known_languages(spark, docs, "")
+    for start in (docs, corpus_pipeline.materialize(keyed)):
+        for stage, first in ((corpus_pipeline.drop_exact_copies, (9, a)), (corpus_pipeline.drop_near_copies, (5, a))):
+            kept = [(r.doc_id, r.text) for r in stage(spark, start, "").collect()]
+            assert sorted(kept, key=str) == sorted([first, (5, b), (7, c), (None, "no id")], key=str)
