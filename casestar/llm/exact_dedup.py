@@ -40,50 +40,68 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 
 def _reduce(words: np.ndarray, ids: np.ndarray, counts: np.ndarray, largest: bool) -> tuple[np.ndarray, ...]:
-    """Merge entries of equal digests (all 256 bits compared): the id that stays and the summed count."""
+    """Merge entries of equal digests (all 256 bits compared): the id that stays and the summed counts.
+
+    ``counts`` has two columns: the rows seen, and those of them that have an id.
+    """
     order = np.lexsort(words.T[::-1])
     words, ids, counts = words[order], ids[order], counts[order]
     starts = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]).any(axis=1))))
     pick = np.maximum if largest else np.minimum
-    return words[starts], pick.reduceat(ids, starts), np.add.reduceat(counts, starts)
+    return words[starts], pick.reduceat(ids, starts), np.add.reduceat(counts, starts, axis=0)
 
 
 def _words(digests: bytes) -> np.ndarray:
     return np.frombuffer(digests, ">u8").reshape(-1, DIGEST_BYTES // 8)
 
 
+def _counts(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, np.int64).reshape(-1, 2)
+
+
 def _merge(runs: pd.DataFrame, largest: bool) -> tuple[np.ndarray, ...]:
     return _reduce(
         np.concatenate([_words(x) for x in runs["digests"]]),
         np.concatenate([np.frombuffer(x, np.int64) for x in runs["ids"]]),
-        np.concatenate([np.frombuffer(x, np.int64) for x in runs["counts"]]),
+        np.concatenate([_counts(x) for x in runs["counts"]]),
         largest,
     )
 
 
 def merge_digests(digests: DataFrame, largest: bool = True, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """One row per distinct ``digest``: ``keep_id`` and ``group_size``.
+    """One row per distinct ``digest``: ``keep_id``, null if no row has an id, and ``group_size``.
 
     ``digests`` should be materialized: it is counted to choose the number of ranges.
     """
     ranges = max(1, -(-digests.count() // rows_per_range))
     nodes = max(1, digests.rdd.getNumPartitions())
+    # What a null id counts as: any other id is picked before it or equals it.
+    last = np.iinfo(np.int64).min if largest else np.iinfo(np.int64).max
 
-    def sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.empty:
+            if not len(batch):
                 continue
+            doc_ids, found, node = batch.columns
+            known = doc_ids.is_valid().to_numpy(zero_copy_only=False)
             words, ids, counts = _reduce(
-                _words(b"".join(batch["digest"])), batch["doc_id"].to_numpy(np.int64), np.ones(len(batch), np.int64), largest
+                _words(b"".join(found.to_pylist())),
+                doc_ids.fill_null(int(last)).to_numpy(),
+                np.stack((np.ones(len(batch), np.int64), known), axis=1),
+                largest,
             )
             of = ((words[:, 0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(of, prepend=-1, append=ranges))
-            yield pd.DataFrame(
+            parts = list(zip(cuts[:-1], cuts[1:]))
+            yield pa.RecordBatch.from_arrays(
                 [
-                    (of[a], batch["node"].iloc[0], words[a:b].astype(">u8").tobytes(), ids[a:b].tobytes(), counts[a:b].tobytes())
-                    for a, b in zip(cuts[:-1], cuts[1:])
+                    pa.array([of[a] for a, _ in parts], pa.int32()),
+                    pa.array([node[0].as_py()] * len(parts), pa.int32()),
+                    pa.array([words[a:b].astype(">u8").tobytes() for a, b in parts], pa.binary()),
+                    pa.array([ids[a:b].tobytes() for a, b in parts], pa.binary()),
+                    pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary()),
                 ],
-                columns=["digest_range", "node", "digests", "ids", "counts"],
+                ["digest_range", "node", "digests", "ids", "counts"],
             )
 
     def merge(key: tuple, runs: pd.DataFrame) -> pd.DataFrame:
@@ -98,12 +116,13 @@ def merge_digests(digests: DataFrame, largest: bool = True, rows_per_range: int
                 cells = pa.FixedSizeBinaryArray.from_buffers(
                     pa.binary(DIGEST_BYTES), len(run["ids"]) // 8, [None, pa.py_buffer(run["digests"])]
                 )
+                rows, known = _counts(run["counts"]).T
                 yield pa.RecordBatch.from_arrays(
-                    [cells.cast(pa.binary()), pa.array(np.frombuffer(run["ids"], np.int64)), pa.array(np.frombuffer(run["counts"], np.int64))],
+                    [cells.cast(pa.binary()), pa.array(np.frombuffer(run["ids"], np.int64), mask=known == 0), pa.array(rows)],
                     ["digest", "keep_id", "group_size"],
                 )
 
-    runs = digests.withColumn("node", F.spark_partition_id()).mapInPandas(sorted_runs, _RUN)
+    runs = digests.select("doc_id", "digest", F.spark_partition_id().alias("node")).mapInArrow(sorted_runs, _RUN)
     while True:
         nodes = -(-nodes // FAN_IN)
         runs = runs.withColumn("node", (F.col("node") / FAN_IN).cast("int")).groupBy("digest_range", "node").applyInPandas(merge, _RUN)
@@ -117,8 +136,9 @@ def exact_duplicates(docs: DataFrame, largest: bool = True) -> DataFrame:
 
     Texts are equal when identical after lower-casing A-Z; a null text is empty.  The
     row with the largest (or smallest) ``doc_id`` stays.  Rows that repeat a ``doc_id``
-    and its text all count in ``group_size`` and share that document's fate.  Other
-    columns are ignored; an empty table gives an empty result.
+    and its text all count in ``group_size`` and share that document's fate.  Rows without
+    a ``doc_id`` count too, but stay only where no row of the group has one; ``keep_id`` is
+    null then.  Other columns are ignored; an empty table gives an empty result.
     """
     digests = materialize(text_digests(docs))
     groups = merge_digests(digests, largest)

@@ -29,6 +29,17 @@ def test_exact_duplicates_match_brute_force(spark):
             assert (r.keep_id, r.group_size, r.kept, r.text_sha256) == (pick(same), len(same), r.doc_id == pick(same), digest)
 
 
+def test_a_missing_id_leaves_long_ids_whole(spark):
+    long, least, most = 2**62 + 1, -(2**63), 2**63 - 1
+    rows = [(None, "a"), (long, "a"), (long + 2, "b"), (None, "c"), (None, "c"), (least, "d"), (None, "d"), (most, "e"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for largest in (True, False):
+        got = sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs, largest).collect()), key=str)
+        want = [(long, long, 2, True), (None, long, 2, False), (long + 2, long + 2, 1, True), (None, None, 2, True), (None, None, 2, True)]
+        want += [(least, least, 2, True), (None, least, 2, False), (most, most, 2, True), (None, most, 2, False)]
+        assert got == sorted(want, key=str)
+
+
 def test_digest_runs_merge_alike_for_any_number_of_ranges(spark):
     digests = text_digests(documents(spark).repartition(7)).cache()
     one, many = ({tuple(r) for r in merge_digests(digests, True, n).collect()} for n in (1000, 3))
