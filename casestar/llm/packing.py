@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ SEPARATOR_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
 DIMENSIONS = 4
 BITS = 15
+# Runs of white space from this length on are too long for the faster encoder's pattern matcher.
+_LONG_BLANK = 10_000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -50,6 +54,21 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _load_library(path: str, special: bool) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
+
+
+def encode_text(path: str, text: str, special: bool = True) -> list[int]:
+    """Token ids of any text by the vocabulary at ``path``; without ``special``, the texts of special tokens are plain text."""
+    if len(text) >= _LONG_BLANK and re.search(rf"\s{{{_LONG_BLANK}}}", text):
+        return _load_library(path, special).encode(text, add_special_tokens=False).ids
+    encoding = load_encoding(path)
+    return encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
+
+
 def hilbert_keys(places: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position along the Hilbert curve of each row of unsigned coordinates under 2**bits."""
     axes = [a.astype(np.uint64) for a in places.T]
@@ -91,7 +110,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 block = batch.slice(start, 256)
-                ids = [np.array([*encoding.encode(t or "", allowed_special="all"), SEPARATOR_ID], kind) for t in block.column(1).to_pylist()]
+                ids = [np.array([*encode_text(tokenizer_path, t or ""), SEPARATOR_ID], kind) for t in block.column(1).to_pylist()]
                 places = [(np.bincount(x, minlength=0) @ directions[: x.max() + 1] / len(x)).tolist() for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [block.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(places, pa.list_(pa.float32()))],

@@ -62,3 +62,10 @@ def test_packed_pieces_hold_every_token_once(spark):
         ids = [i for _, part in sorted(found[doc_id].items()) for i in part]
         assert ids == [*library.encode(text or "", add_special_tokens=False).ids, 0]
     assert packing.pack(docs.limit(0), _path("byte_bpe_50k.json")).count() == 0
+
+
+def test_long_white_space_is_encoded_like_the_library():
+    path = _path("byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    for text in (" " * 2_000_000, "\n" * 2_000_000, "a" + " \t" * 8_000 + "b<|endoftext|>", "x" + " " * 9_999 + "y", " " * 10_000 + "é"):
+        assert packing.encode_text(path, text) == library.encode(text, add_special_tokens=False).ids
