@@ -62,7 +62,9 @@ class SortedLists:
                 places = np.arange(depth, min(depth + step, len(self.ids)))
                 # Entry i from the favoured end of a rising list is i, or the one i + 1 from its end.
                 read = self.lists[used[:, None], np.where(ends[:, None] > 0, places, -1 - places)]
-                new = np.unique(read[~seen[read]])
+                fresh = np.zeros(len(self.ids), bool)
+                fresh[read] = True
+                new = np.flatnonzero(fresh & ~seen)
                 threshold = int((self.vectors[read[:, -1], used] * anchor[used]).sum())
             else:  # all rows score 0
                 new, threshold = np.arange(len(self.ids)), 0
