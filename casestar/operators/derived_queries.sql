@@ -433,3 +433,109 @@ SELECT f.folder, CAST(d.day AS DATE) AS report_date, strftime(d.day, '%m-%d-%Y')
        (SELECT min(r.landed_at) FROM report_files r WHERE r.folder = f.folder AND r.file_name = strftime(d.day, '%m-%d-%Y') || '.csv') AS landed_at
 FROM (SELECT DISTINCT folder FROM report_files) f,
      (SELECT unnest(generate_series(DATE '2020-03-24', DATE '2021-03-31', INTERVAL 1 DAY)) AS day) d;
+-- name: build_area_day_table
+WITH joined AS (
+    SELECT l.country, l.state, l.admin2, d.date, f.new_confirmed, f.new_deaths, f.new_recovered
+    FROM fact_cases f JOIN dim_location l ON l.combined_key = f.combined_key JOIN dim_date d ON d.datekey = f.datekey
+), leveled AS (
+    SELECT 'country' AS level, country, CAST(NULL AS VARCHAR) AS state, CAST(NULL AS VARCHAR) AS admin2, date,
+           new_confirmed, new_deaths, new_recovered FROM joined
+    UNION ALL
+    SELECT 'state', country, state, NULL, date, new_confirmed, new_deaths, new_recovered FROM joined WHERE state IS NOT NULL
+    UNION ALL
+    SELECT 'county', country, state, admin2, date, new_confirmed, new_deaths, new_recovered FROM joined WHERE admin2 IS NOT NULL
+), summed AS (
+    SELECT level, country, state, admin2, date, CAST(sum(new_confirmed) AS BIGINT) AS new_confirmed,
+           CAST(sum(new_deaths) AS BIGINT) AS new_deaths, CAST(sum(new_recovered) AS BIGINT) AS new_recovered, count(*) AS places
+    FROM leveled GROUP BY ALL
+)
+SELECT *, CAST(sum(new_confirmed) OVER (PARTITION BY level, country, state, admin2 ORDER BY date
+               RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DOUBLE) / 7 AS avg7_new_confirmed
+FROM summed;
+-- name: build_county_map_table
+WITH coded AS (
+    SELECT lpad(regexp_extract(trim(fips, ' '), '^([0-9]{1,5})(\.0)?$', 1), 5, '0') AS fips, report_date AS date,
+           confirmed, update_time, file_id, line_no
+    FROM standardized WHERE regexp_full_match(trim(fips, ' '), '[0-9]{1,5}(\.0)?')
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY fips, date ORDER BY update_time DESC NULLS LAST, file_id DESC, line_no DESC) AS rn FROM coded
+), days AS (
+    SELECT fips, date, confirmed,
+           CAST(greatest(coalesce(confirmed - lag(confirmed) OVER (PARTITION BY fips ORDER BY date), 0), 0) AS BIGINT) AS new_confirmed
+    FROM ranked WHERE rn = 1
+), weeks AS (
+    SELECT *, CAST(sum(new_confirmed) OVER (PARTITION BY fips ORDER BY date
+                   RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS sum7_new_confirmed
+    FROM days
+), residents AS (
+    SELECT lpad(regexp_extract(trim(fips, ' '), '^([0-9]{1,5})(\.0)?$', 1), 5, '0') AS fips, population,
+           row_number() OVER (PARTITION BY lpad(regexp_extract(trim(fips, ' '), '^([0-9]{1,5})(\.0)?$', 1), 5, '0') ORDER BY uid) AS rn
+    FROM place_lookup WHERE regexp_full_match(trim(fips, ' '), '[0-9]{1,5}(\.0)?')
+)
+SELECT w.*, r.population, CAST(w.sum7_new_confirmed AS DOUBLE) / NULLIF(CAST(r.population AS DOUBLE), 0) * 100000 AS per_100k
+FROM weeks w LEFT JOIN residents r ON r.fips = w.fips AND r.rn = 1;
+-- name: build_gapless_series
+WITH spans AS (
+    SELECT f.combined_key, d.date AS reported_on, f.new_confirmed, f.new_deaths, f.new_recovered,
+           coalesce(lag(d.date) OVER (PARTITION BY f.combined_key ORDER BY d.date) + 1, d.date) AS first_day
+    FROM fact_cases f JOIN dim_date d ON d.datekey = f.datekey
+), days AS (
+    SELECT *, CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP), CAST(reported_on AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date,
+           reported_on - first_day + 1 AS n
+    FROM spans
+)
+SELECT combined_key, date, date = reported_on AS reported, CAST(new_confirmed AS DOUBLE) / n AS new_confirmed,
+       CAST(new_deaths AS DOUBLE) / n AS new_deaths, CAST(new_recovered AS DOUBLE) / n AS new_recovered
+FROM days;
+-- name: recover_blank_provinces
+WITH lines AS (
+    SELECT DISTINCT ON (file_id, line_no) * REPLACE (NULLIF(trim(state, chr(32) || chr(160)), '') AS state)
+    FROM standardized WHERE country IS NOT NULL AND report_date IS NOT NULL
+), located AS (
+    SELECT * FROM lines WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+), known AS (
+    SELECT country, admin2, latitude, longitude, min(state) AS state
+    FROM located WHERE state IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT state) = 1
+)
+SELECT b.file_id, b.line_no, b.report_date, b.admin2, k.state, b.country, concat_ws(', ', b.admin2, k.state, b.country) AS combined_key
+FROM located b JOIN known k ON k.country = b.country AND k.admin2 IS NOT DISTINCT FROM b.admin2
+     AND k.latitude = b.latitude AND k.longitude = b.longitude
+WHERE b.state IS NULL;
+-- name: build_repaired_fact
+WITH recovered AS (
+    WITH lines AS (
+        SELECT DISTINCT ON (file_id, line_no) * REPLACE (NULLIF(trim(state, chr(32) || chr(160)), '') AS state)
+        FROM standardized WHERE country IS NOT NULL AND report_date IS NOT NULL
+    ), located AS (
+        SELECT * FROM lines WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+    ), known AS (
+        SELECT country, admin2, latitude, longitude, min(state) AS state
+        FROM located WHERE state IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT state) = 1
+    )
+    SELECT b.file_id, b.line_no, b.report_date, b.admin2, k.state, b.country, concat_ws(', ', b.admin2, k.state, b.country) AS combined_key
+    FROM located b JOIN known k ON k.country = b.country AND k.admin2 IS NOT DISTINCT FROM b.admin2
+         AND k.latitude = b.latitude AND k.longitude = b.longitude
+    WHERE b.state IS NULL
+), lines AS (
+    SELECT DISTINCT ON (s.file_id, s.line_no) s.* REPLACE (coalesce(r.state, s.state) AS state, coalesce(r.combined_key, s.combined_key) AS combined_key)
+    FROM standardized s LEFT JOIN recovered r ON r.file_id = s.file_id AND r.line_no = s.line_no
+    WHERE s.country IS NOT NULL AND s.report_date IS NOT NULL
+), placed AS (
+    SELECT *, array_to_string(list_filter(
+               list_transform([admin2, state, country], lambda x: trim(regexp_replace(lower(x), '[\s\v\x{85}\p{Z}]+', ' ', 'g'), ' ')),
+               lambda x: x <> ''), ', ') AS place
+    FROM lines
+), names AS (
+    SELECT place, combined_key, row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, combined_key) AS rn
+    FROM placed GROUP BY place, combined_key
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY place, report_date ORDER BY update_time DESC NULLS LAST, file_id DESC, line_no DESC) AS rn
+    FROM placed
+)
+SELECT n.combined_key, CAST(strftime(r.report_date, '%Y%m%d') AS INTEGER) AS datekey, r.confirmed, r.deaths, r.recovered,
+       CAST(greatest(coalesce(r.confirmed - lag(r.confirmed) OVER w, 0), 0) AS BIGINT) AS new_confirmed,
+       CAST(greatest(coalesce(r.deaths - lag(r.deaths) OVER w, 0), 0) AS BIGINT) AS new_deaths,
+       CAST(greatest(coalesce(r.recovered - lag(r.recovered) OVER w, 0), 0) AS BIGINT) AS new_recovered
+FROM ranked r JOIN names n ON n.place = r.place AND n.rn = 1
+WHERE r.rn = 1
+WINDOW w AS (PARTITION BY r.place ORDER BY r.report_date);

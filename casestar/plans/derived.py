@@ -26,6 +26,7 @@ class ReportTables:
         tables_dir: str,
         rows: DataFrame | None = None,
         files: DataFrame | None = None,
+        standardized: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -33,6 +34,8 @@ class ReportTables:
             self.rows = rows
         if files is not None:
             self.files = files
+        if standardized is not None:
+            self.standardized = standardized
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casestar.operators import analytics, approx, audits, cleaning, models, quality, series, star
-from casestar.plans import compat_job, file_job, merges, star_job
+from casestar.functions.dates import parse_update_time
+from casestar.operators import analytics, approx, audits, cleaning, dashboards, models, places, quality, series, star
+from casestar.plans import compat_job, file_job, history, merges, star_job
 from casestar.plans.derived import ReportTables
 from casestar.plans.tables import StarStore
-from casestar.session import new_work_dir
+from casestar.session import new_work_dir, reliable_checkpoint
 from casestar.sources import landing, reports
 from casestar.sources.sinks import append_delimited, read_delimited, read_table_at, write_delimited, write_table
 
@@ -29,9 +30,11 @@ def harmonize_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report lines bound to named, typed columns by their file's header layout.
 
     Each header layout is read on its own, with its own field mapping, and
-    the layouts are unioned by name.
+    the layouts are unioned by name.  Files whose header matches no layout give no
+    lines; they are written aside with that header.
     """
     t = ReportTables(spark, tables_dir)
+    write_table(landing.unknown_headers(t.catalog), new_work_dir(spark, "harmonize") + "/unknown_headers")
     return reports.bind_layouts(t.rows, t.files, t.catalog, per_layout_reads=True).drop("layout")
 
 
@@ -540,3 +543,51 @@ def place_lookup_coverage_by_country(spark: SparkSession, tables_dir: str) -> Da
     """How many of each country's reporting places the place lookup knows, and their residents."""
     t = ReportTables(spark, tables_dir)
     return audits.place_lookup_coverage_by_country(t.clean_once, t.table("place_lookup"))
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table, replacing earlier contents, and read back."""
+    dest = new_work_dir(df.sparkSession, label) + "/table"
+    write_table(df, dest)
+    return df.sparkSession.read.schema(df.schema).parquet(dest)
+
+
+def build_area_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new counts and the weekly average for every county, state and country, written as a table."""
+    t = ReportTables(spark, tables_dir)
+    joined = t.fact_increments.join(t.dim_location.drop("latitude", "longitude"), "combined_key").join(F.broadcast(t.dim_date), "datekey")
+    return _written(dashboards.area_days(joined), "area-days")
+
+
+def build_county_map_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The past week's new cases per 100,000 residents for every county code and day, written as a table."""
+    t = ReportTables(spark, tables_dir)
+    return _written(dashboards.county_map(t.harmonized, t.table("place_lookup"), parse_update_time(F.col("last_update"))), "county-map")
+
+
+def build_gapless_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily series without gaps for every place, written as a table."""
+    return _written(dashboards.gapless_series(ReportTables(spark, tables_dir).fact_increments), "gapless")
+
+
+def recover_blank_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with a blank province that their coordinates give back."""
+    return places.recover_blank_provinces(ReportTables(spark, tables_dir).standardized)
+
+
+def build_repaired_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case fact with blank provinces recovered and spellings brought together, written as a table."""
+    lines = reliable_checkpoint(ReportTables(spark, tables_dir).standardized)
+    return _written(places.repaired_fact(lines, places.recover_blank_provinces(lines)), "repaired-fact")
+
+
+def suggest_place_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup entry with almost the same name for places that the lookup does not know."""
+    t = ReportTables(spark, tables_dir)
+    lookup = t.table("place_lookup")
+    return places.suggest_place_matches(audits.unmatched_places(t.clean_once, lookup), lookup)
+
+
+def restated_country_days(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2021, 3, 1)) -> DataFrame:
+    """Daily country figures that changed since they were published at ``as_of``."""
+    return history.restated_country_days(ReportTables(spark, tables_dir), as_of)

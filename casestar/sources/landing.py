@@ -55,6 +55,11 @@ def file_catalog(files: DataFrame) -> DataFrame:
     )
 
 
+def unknown_headers(catalog: DataFrame) -> DataFrame:
+    """The files of a catalog whose header matches no layout, with that header; empty files have none."""
+    return catalog.filter("layout IS NULL AND header IS NOT NULL").select("file_id", "folder", "file_name", "raw_header")
+
+
 def land_raw_reports(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Every report line unchanged, with its file's folder, name and report date.
 

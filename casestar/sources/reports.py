@@ -79,7 +79,7 @@ def bind_layouts(
         catalog = file_catalog(files)
     catalog = catalog.filter(F.col("layout").isNotNull()).select("file_id", "layout", "report_date")
     if not per_layout_reads:
-        return _select_by_layout(rows.join(catalog, "file_id"))
+        return bind_positional_fields(rows.join(catalog, "file_id"))
     parts = []
     for code in LAYOUTS:
         fields = _layout_fields(code)
@@ -92,8 +92,8 @@ def bind_layouts(
     return out
 
 
-def _select_by_layout(joined: DataFrame) -> DataFrame:
-    """Each harmonized column picks its raw field by the line's layout code."""
+def bind_positional_fields(joined: DataFrame) -> DataFrame:
+    """Harmonized, typed lines; each column picks its raw field by the line's ``layout`` code."""
     cols = []
     for name in HARMONIZED_NAMES:
         expr = None
@@ -157,4 +157,4 @@ def bind_file_lines(file_rows: DataFrame, rows: DataFrame) -> DataFrame:
         layout_of(clean_header(F.col("header"))).alias("layout"),
         report_date_from_name(F.col("file_name")).alias("report_date"),
     ).filter(F.col("layout").isNotNull())
-    return _select_by_layout(files.join(rows, "file_id"))
+    return bind_positional_fields(files.join(rows, "file_id"))

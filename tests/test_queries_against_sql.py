@@ -28,7 +28,8 @@ def test_query_matches_sql(spark, name):
     [
         "duplicate_report_keys", "country_name_variants", "increments_global", "stale_report_rows",
         "downward_revisions", "dim_location_compat", "daily_new_by_country_compat", "missing_report_days",
-        "layout_drift_report", "location_key_conflicts",
+        "layout_drift_report", "location_key_conflicts", "build_repaired_fact", "recover_blank_provinces", "build_county_map_table",
+        "build_area_day_table",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, name):
