@@ -22,6 +22,7 @@ from itertools import chain
 
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,11 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
+def _has_newer_characters(text: str) -> bool:
+    """Whether a character is missing from Python's own tables; libraries differ in which of those are letters."""
+    return any(unicodedata.category(c) == "Cn" for c in set(text))
+
+
 class WordEncoder:
     """Encodes words by a merge list whose words end in a marked symbol.
 
@@ -171,6 +177,7 @@ class Tokenizer:
         self.special = {t["content"]: t["id"] for t in saved["added_tokens"]}
         self.words = WordEncoder(model["vocab"], merges)
         self.texts = {i: token for token, i in {**model["vocab"], **self.special}.items()}
+        self._path = path
         self._cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def encode(self, text: str) -> Iterator[list[int]]:
@@ -187,11 +194,19 @@ class Tokenizer:
                 start = end
                 if piece.isascii():
                     found = _ASCII_WORDS.findall(piece.lower())
+                elif _has_newer_characters(piece):
+                    found = self._words_by_library(piece)
                 else:
                     # One character at a time, so a final sigma is lower-cased like any other.
                     found = _WORDS.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
                 yield list(chain.from_iterable(map(self.words.encode, found)))
 
+    def _words_by_library(self, text: str) -> list[str]:
+        """The words of ``text`` as the tokenizers library cuts them, for characters only it can judge."""
+        library = _load_library(self._path)
+        text = library.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+
     def decode(self, blocks: Iterable[list[int]]) -> Iterator[str]:
         """The text of a stream of ids: token strings parted by blanks, as this vocabulary has no decoder of its own."""
         machine, gap = codecs.getincrementaldecoder("utf-8")("replace"), b""
@@ -207,6 +222,11 @@ class Tokenizer:
         return {i: token.encode() for i, token in self.texts.items()}
 
 
+@cache
+def _load_library(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
 @cache
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a file, built once per Python process."""

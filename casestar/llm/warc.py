@@ -208,7 +208,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, _INDEX)
+    # An explicit number of tasks: the rows are few and short, but each is a long read.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, _INDEX)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

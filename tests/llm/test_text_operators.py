@@ -152,3 +152,12 @@ def test_archives_read_back_whatever_the_range_size(spark):
                 assert (r.payload_bytes, r.payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
                 assert (r.refers_to, r.record_type) == (revisits.get(r.page_id), "revisit" if r.page_id in revisits else "response")
                 assert r.payload is None if r.page_id in revisits else r.payload == payload
+
+
+def test_archive_ranges_are_read_by_many_tasks(spark):
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 200) AS html")
+    path = new_work_dir(spark, "warc-ranges")
+    warc.write_warc(pages, path)
+    found = warc.read_warc(spark, path, range_bytes=1000).withColumn("task", F.spark_partition_id())
+    assert found.select("page_id").distinct().count() == found.count() == 300
+    assert found.select("task").distinct().count() > 4

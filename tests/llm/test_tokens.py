@@ -28,6 +28,13 @@ def test_transducer_encodes_and_decodes_like_the_library():
         assert "".join(mine.decode([got[:3], got[3:]])) == theirs.decode(want, skip_special_tokens=False)
 
 
+def test_newest_characters_are_encoded_like_the_library():
+    mine, theirs = bpe_stream.load_tokenizer(_path("word_bpe_49k.json")), tokenizers.Tokenizer.from_file(_path("word_bpe_49k.json"))
+    for start in range(0x80, 0x40000, 64):
+        text = " ".join(f"a{chr(c)}a é{chr(c)}" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000)
+        assert [i for ids in mine.encode(text) for i in ids] == theirs.encode(text, add_special_tokens=False).ids, hex(start)
+
+
 def test_transducer_emits_before_a_long_word_ends():
     encoder = bpe_stream.load_tokenizer(_path("word_bpe_49k.json")).words
     read = 0
