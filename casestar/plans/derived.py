@@ -86,6 +86,11 @@ class ReportTables:
         """The clean rows as a plan, for jobs that read them once (no extra write)."""
         return self._cleaned[0].select(*cleaning.CLEAN_COLUMNS)
 
+    @property
+    def clean_once_with_source(self) -> DataFrame:
+        """The clean rows and their winning line as a plan, for jobs that write them as staging and go on from there."""
+        return self._cleaned[0]
+
     @property
     def rejects(self) -> DataFrame:
         return self._cleaned[1]

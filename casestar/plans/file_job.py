@@ -63,7 +63,7 @@ def run_file_job(tables: ReportTables, store: StarStore) -> FileJobOutputs:
     """
     spark = tables.spark
     store.create_tables(spark)
-    write_staging(tables.clean_with_source, store)
+    write_staging(tables.clean_once_with_source, store)
     staging = store.clean_rows(spark)
     write_delimited(sort_reports(staging), store.path("staging_export"))
     write_table(tables.rejects, store.path("rejects"))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_update_time
-from casestar.operators import analytics, approx, audits, cleaning, dashboards, models, places, quality, series, star
-from casestar.plans import compat_job, file_job, history, merges, star_job
+from casestar.operators import analytics, approx, audits, cleaning, dashboards, models, nearby, places, quality, series, star
+from casestar.plans import compat_job, file_job, history, merges, rollback, star_job
 from casestar.plans.derived import ReportTables
+from casestar.plans.publish import PublishedStar
 from casestar.plans.tables import StarStore
 from casestar.session import new_work_dir, reliable_checkpoint
 from casestar.sources import landing, reports
@@ -186,7 +187,7 @@ def build_case_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse job: staging, dimensions, fact and recorded checks; returns the fact."""
     t = ReportTables(spark, tables_dir)
     store = StarStore(new_work_dir(spark, "star"))
-    star_job.build_star(spark, t.clean_with_source, t.table("quality_checks"), store, raise_on_failure=False)
+    star_job.build_star(spark, t.clean_once_with_source, t.table("quality_checks"), store, raise_on_failure=False)
     return store.read(spark, "fact_cases")
 
 
@@ -199,7 +200,7 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ReportTables(spark, tables_dir)
     store = StarStore(new_work_dir(spark, "checks"))
     try:
-        star_job.build_star(spark, t.clean_with_source, t.table("quality_checks"), store)
+        star_job.build_star(spark, t.clean_once_with_source, t.table("quality_checks"), store)
         return spark.read.parquet(store.path("quality_results"))
     except quality.QualityCheckError as err:
         return err.results
@@ -230,7 +231,7 @@ def stage_backfill_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ReportTables(spark, tables_dir)
     store = StarStore(new_work_dir(spark, "backfill"))
     store.create_tables(spark)
-    star_job.write_staging(t.clean_with_source, store)
+    star_job.write_staging(t.clean_once_with_source, store)
     return merges.backfill_date(spark, store, t, dt.date(2020, 11, 9))
 
 
@@ -434,7 +435,7 @@ def _merged_store(spark: SparkSession, tables_dir: str) -> StarStore:
     before, after = merges.split_log_at(t.files, MERGE_CUTOFF)
     old = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, before), files=before)
     store = StarStore(new_work_dir(spark, "merge"))
-    star_job.build_star(spark, old.clean_with_source, t.table("quality_checks"), store, raise_on_failure=False)
+    star_job.build_star(spark, old.clean_once_with_source, t.table("quality_checks"), store, raise_on_failure=False)
     new = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, after), files=after)
     merges.merge_files(spark, store, new)
     return store
@@ -527,7 +528,7 @@ def restate_revised_increments(spark: SparkSession, tables_dir: str) -> DataFram
     """The written fact after an update that shows downward revisions as negative increments."""
     store = StarStore(new_work_dir(spark, "restated"))
     store.create_tables(spark)
-    star_job.write_staging(ReportTables(spark, tables_dir).clean_with_source, store)
+    star_job.write_staging(ReportTables(spark, tables_dir).clean_once_with_source, store)
     star_job.publish_star(spark, store)
     merges.restate_fact(spark, store)
     return store.read(spark, "fact_cases")
@@ -591,3 +592,45 @@ def suggest_place_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restated_country_days(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2021, 3, 1)) -> DataFrame:
     """Daily country figures that changed since they were published at ``as_of``."""
     return history.restated_country_days(ReportTables(spark, tables_dir), as_of)
+
+
+def nearby_incidence(spark: SparkSession, tables_dir: str, radius_km: float = 250.0) -> DataFrame:
+    """The past week's new cases per 100,000 residents in the surroundings of every place."""
+    t = ReportTables(spark, tables_dir)
+    return nearby.nearby_incidence(t.fact_increments, t.dim_location, t.dim_date, t.table("place_lookup"), radius_km)
+
+
+# Checks that a star must pass to be published: no key is NULL.
+KEY_CHECKS = [
+    (i, f"SELECT COUNT(*) FROM {table} WHERE {column} IS NULL", 0)
+    for i, (table, column) in enumerate([("fact_cases", "combined_key"), ("dim_location", "combined_key"), ("dim_date", "datekey")], 1)
+]
+
+
+def publish_checked_star(spark: SparkSession, tables_dir: str, checks: list[tuple[int, str, int]] | None = None) -> DataFrame:
+    """The published fact after a star over all files was offered in place of one over the earlier files.
+
+    If a check refuses the new star, the published one stays and its fact is returned.
+    """
+    t = ReportTables(spark, tables_dir)
+    published = PublishedStar(new_work_dir(spark, "published"))
+    listed = lambda rows: spark.createDataFrame(rows, "check_id int, check_sql string, expected_result bigint")
+    before, _ = merges.split_log_at(t.files, MERGE_CUTOFF)
+    old = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, before), files=before)
+    published.publish(spark, old.clean_once_with_source, listed([]))
+    try:
+        published.publish(spark, t.clean_once_with_source, listed(KEY_CHECKS if checks is None else checks))
+    except quality.QualityCheckError:
+        pass  # refused: its results are recorded beside the new star
+    return published.current(spark).read(spark, "fact_cases")
+
+
+def roll_back_load_day(spark: SparkSession, tables_dir: str, landed_on: dt.date = dt.date(2020, 12, 1)) -> DataFrame:
+    """The fact after the files that landed on one day were taken back out of the written star."""
+    t = ReportTables(spark, tables_dir)
+    store = StarStore(new_work_dir(spark, "rollback"))
+    store.create_tables(spark)
+    star_job.write_staging(t.clean_once_with_source, store)
+    star_job.publish_star(spark, store)
+    rollback.roll_back_files(spark, store, t, rollback.files_landed_on(t.files, landed_on))
+    return store.read(spark, "fact_cases")
