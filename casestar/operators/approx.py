@@ -10,37 +10,26 @@ from casestar.functions.dates import month_start
 KEY = "combined_key"
 
 
-def approx_distinct_places_per_day(standardized: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
+def place_sketches(standardized: DataFrame, precision: int = 14) -> DataFrame:
+    """One mergeable sketch of the distinct places per day and country: report_date, country, places.
+
+    A sketch holds the hashes of up to about a thousand places, which counts them exactly
+    but for a hash collision, and beyond that estimates them within about 1%.
+    """
+    lines = standardized.filter(F.col("country").isNotNull() & F.col("report_date").isNotNull())
+    return lines.groupBy("report_date", "country").agg(F.hll_sketch_agg(KEY, precision).alias("places"))
+
+
+def approx_distinct_places_per_day(sketches: DataFrame) -> DataFrame:
     """Estimated distinct places per day and country, plus one all-country row per day.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
-    group in one pass.  Groups whose estimate is under ``exact_below`` are
-    counted exactly in a second, small aggregation over just their lines, so
-    small counts come out exact and large ones stay within a few ``rsd``.
+    ``sketches`` (see ``place_sketches``) is best stored: the days' totals are merged from it
+    without going back to the lines.
     """
-    lines = standardized.filter(F.col("country").isNotNull() & F.col("report_date").isNotNull()).select(
-        "report_date", "country", KEY
-    )
-    est = lines.rollup("report_date", "country").agg(
-        F.approx_count_distinct(KEY, rsd).alias("_est"),
-        F.grouping("report_date").alias("_gd"),
-        F.grouping("country").alias("_gc"),
-    ).filter(F.col("_gd") == 0)
-    small = est.filter(F.col("_est") < exact_below).select("report_date", "country", "_gc")
-    small_countries = small.filter(F.col("_gc") == 0).drop("_gc")
-    small_days = small.filter(F.col("_gc") == 1).select("report_date")
-    exact_countries = lines.join(small_countries, ["report_date", "country"], "left_semi").groupBy(
-        "report_date", "country"
-    ).agg(F.count_distinct(KEY).alias("_exact"), F.lit(0).alias("_gc"))
-    exact_days = lines.join(small_days, "report_date", "left_semi").groupBy("report_date").agg(
-        F.count_distinct(KEY).alias("_exact"), F.lit(1).alias("_gc")
-    ).withColumn("country", F.lit(None).cast("string"))
-    exact = exact_countries.unionByName(exact_days)
-    joined = est.join(exact, [est.report_date == exact.report_date, est.country.eqNullSafe(exact.country), est._gc == exact._gc], "left")
-    return joined.select(
-        est.report_date,
-        F.when(est._gc == 0, est.country).alias("country"),
-        F.coalesce(exact._exact, est._est).cast("double").alias("places_estimate"),
+    estimate = F.hll_sketch_estimate("places").cast("double").alias("places_estimate")
+    days = sketches.groupBy("report_date").agg(F.hll_union_agg("places").alias("places"))
+    return sketches.select("report_date", "country", estimate).unionByName(
+        days.select("report_date", F.lit(None).cast("string").alias("country"), estimate)
     )
 
 

@@ -384,7 +384,8 @@ def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_places_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct places per day and country."""
-    return approx.approx_distinct_places_per_day(ReportTables(spark, tables_dir).standardized)
+    sketches = approx.place_sketches(ReportTables(spark, tables_dir).standardized)
+    return approx.approx_distinct_places_per_day(reliable_checkpoint(sketches))
 
 
 def approx_cfr_percentiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,10 +434,10 @@ def _merged_store(spark: SparkSession, tables_dir: str) -> StarStore:
     """A star built from files landed before the cutoff, then merged with the later ones."""
     t = ReportTables(spark, tables_dir)
     before, after = merges.split_log_at(t.files, MERGE_CUTOFF)
-    old = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, before), files=before)
+    old = ReportTables(spark, tables_dir, rows=landing.lines_of(t.rows, before), files=before)
     store = StarStore(new_work_dir(spark, "merge"))
     star_job.build_star(spark, old.clean_once_with_source, t.table("quality_checks"), store, raise_on_failure=False)
-    new = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, after), files=after)
+    new = ReportTables(spark, tables_dir, rows=landing.lines_of(t.rows, after), files=after)
     merges.merge_files(spark, store, new)
     return store
 
@@ -616,7 +617,7 @@ def publish_checked_star(spark: SparkSession, tables_dir: str, checks: list[tupl
     published = PublishedStar(new_work_dir(spark, "published"))
     listed = lambda rows: spark.createDataFrame(rows, "check_id int, check_sql string, expected_result bigint")
     before, _ = merges.split_log_at(t.files, MERGE_CUTOFF)
-    old = ReportTables(spark, tables_dir, rows=merges.lines_of(t.rows, before), files=before)
+    old = ReportTables(spark, tables_dir, rows=landing.lines_of(t.rows, before), files=before)
     published.publish(spark, old.clean_once_with_source, listed([]))
     try:
         published.publish(spark, t.clean_once_with_source, listed(KEY_CHECKS if checks is None else checks))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from casestar.functions.dates import report_date_from_name, yyyymmdd
 from casestar.operators import cleaning
 from casestar.plans.derived import ReportTables
-from casestar.plans.merges import KEY, lines_of, merge_dimensions, merge_fact
+from casestar.plans.merges import KEY, merge_dimensions, merge_fact
 from casestar.plans.tables import StarStore
 from casestar.session import reliable_checkpoint
+from casestar.sources.landing import lines_of
 from casestar.sources.sinks import replace_table, write_table
 
 

@@ -83,6 +83,33 @@ def write_raw_copy(raw: DataFrame, dest: str, mode: str = "overwrite") -> None:
     )
 
 
+def land_lines_by_day(rows: DataFrame, files: DataFrame, dest: str) -> DataFrame:
+    """Store report lines by their file's report date and return them, for jobs that read a few days at a time."""
+    write_raw_copy(land_raw_reports(rows, files), dest)
+    fields = ", ".join(f"{c} string" for c in RAW_FIELDS)
+    return rows.sparkSession.read.schema(f"file_id bigint, line_no int, {fields}, report_date date").parquet(dest)
+
+
+def lines_of_days(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines to look through for those of ``files``: all, or only their report days' if the lines are stored by day.
+
+    The days are looked up first, at most one per calendar day, so Spark lists and reads
+    only their folders.
+    """
+    if "report_date" not in rows.columns:
+        return rows
+    days = [r.day for r in files.select(report_date_from_name(F.col("file_name")).alias("day")).distinct().collect()]
+    chosen = F.col("report_date").isin([d for d in days if d is not None])
+    if None in days:
+        chosen = chosen | F.col("report_date").isNull()
+    return rows.filter(chosen).select("file_id", "line_no", *RAW_FIELDS)
+
+
+def lines_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The report lines of the files in a (part of the) landing log."""
+    return lines_of_days(rows, files).join(files.select("file_id").distinct(), "file_id", "left_semi")
+
+
 def ingest_new_files(files: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Decide, in arrival order, which files land at a destination.
 

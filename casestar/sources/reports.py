@@ -11,7 +11,7 @@ from casestar.config import HARMONIZED_COLUMNS, HEADER_NAMES, LAYOUTS, POSITIONA
 from casestar.functions.numbers import parse_count, parse_double
 from casestar.functions.dates import report_date_from_name
 from casestar.functions.text import clean_header
-from casestar.sources.landing import file_catalog, layout_of
+from casestar.sources.landing import file_catalog, layout_of, lines_of_days
 
 HARMONIZED_NAMES = [name for name, _ in HARMONIZED_COLUMNS]
 _TYPES = dict(HARMONIZED_COLUMNS)
@@ -124,11 +124,11 @@ def scan_report_range(
 
     Files are chosen by the date in their name before any line is read: the
     range filter applies to the landing log, and only those files' lines are
-    joined in.  Empty when start is after end.
+    joined in; of lines stored by day only those days are read.  Empty when start is after end.
     """
     name_date = report_date_from_name(F.col("file_name"))
     chosen = files.filter((name_date >= F.lit(start)) & (name_date <= F.lit(end)))
-    return harmonize_layouts(rows, chosen)
+    return harmonize_layouts(lines_of_days(rows, chosen), chosen)
 
 
 def scan_reports_positional(rows: DataFrame) -> DataFrame:

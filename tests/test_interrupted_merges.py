@@ -11,7 +11,7 @@ from casestar.plans import merges
 from casestar.plans.derived import ReportTables
 from casestar.plans.tables import STAR_TABLES, StarStore
 from casestar.session import new_work_dir
-from casestar.sources import sinks
+from casestar.sources import landing, sinks
 from casestar.sources.sinks import write_table
 from casestar.streaming.latest_by_place import upsert_by_key
 from casestar.streaming.star_refresh import read_daily, refresh_batch
@@ -55,7 +55,7 @@ def test_merge_after_stopped_overwrites_loses_no_rows(spark, sf0001, monkeypatch
     names = ("staging", "fact_cases", "dim_location", "dim_date")
     whole = {name: sorted(map(str, store.read(spark, name).collect())) for name in names}
     one_file = t.files.where(F.col("file_id") == t.rows.agg(F.max("file_id")).first()[0])
-    batch = ReportTables(spark, sf0001, rows=merges.lines_of(t.rows, one_file), files=one_file)
+    batch = ReportTables(spark, sf0001, rows=landing.lines_of(t.rows, one_file), files=one_file)
     for table in ("staging", "fact_cases", "dim_location"):
         stop_overwrites_of(monkeypatch, table)
         with pytest.raises(Stopped):
