@@ -635,3 +635,8 @@ def roll_back_load_day(spark: SparkSession, tables_dir: str, landed_on: dt.date
     star_job.publish_star(spark, store)
     rollback.roll_back_files(spark, store, t, rollback.files_landed_on(t.files, landed_on))
     return store.read(spark, "fact_cases")
+
+
+def build_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every daily country figure ever published and the days on which it stood, written as a table."""
+    return _written(history.figure_history(ReportTables(spark, tables_dir)), "figure-history")
