@@ -6,37 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import month_start
-from casestar.operators.star import clamped_difference, dense_ids
+from casestar.operators.star import clamped_difference
+from casestar.session import reliable_checkpoint
 
 KEY = "combined_key"
 
 
-def increments_global(fact: DataFrame, measures=("deaths", "recovered")) -> DataFrame:
-    """Increments over one ordering of all rows (key, datekey, id), crossing places.
+def with_global_increments(fact: DataFrame, measures=("deaths", "recovered")) -> DataFrame:
+    """``fact`` with increments over one ordering of all its rows (key, datekey, id), crossing places.
 
-    A plain LAG over that ordering would put every row in one task.  Instead the
-    lag runs within each place; a place's first row takes, as its predecessor,
-    the last row of the previous place in key order.  Those last rows are one
-    row per place, numbered by key with ``dense_ids`` and paired with the next
-    number by an equi-join, so no step is global.
+    A plain LAG over that ordering would put every row in one task, and one per place
+    would gather a large place.  Instead the rows are sorted by range, which deals them evenly
+    whatever their keys are, and the lag runs within each sorted partition.  A partition's
+    first row looks back at the last row of the partition before it: one row per partition is
+    passed on.
     """
-    order = F.struct("datekey", "id")
-    last = fact.groupBy(KEY).agg(F.max_by(F.struct(*measures), order).alias("_last"))
-    numbered = dense_ids(last, [KEY], id_col="_k")
-    previous = numbered.select((F.col("_k") + 1).alias("_k"), F.col("_last").alias("_prev_last"))
-    per_key = numbered.select(KEY, "_k").join(previous, "_k", "left").drop("_k")
-    w = Window.partitionBy(KEY).orderBy("datekey", "id")
-    with_prev = fact.join(per_key, KEY).select(
-        "*", F.row_number().over(w).alias("_rn"), *[F.lag(m).over(w).alias(f"_lag_{m}") for m in measures]
-    )
-    out = [
-        clamped_difference(
-            F.col(m),
-            F.when(F.col("_rn") == 1, F.col(f"_prev_last.{m}")).otherwise(F.col(f"_lag_{m}")),
-        ).alias(f"new_{m}_global")
-        for m in measures
-    ]
-    return with_prev.select("id", KEY, "datekey", *out)
+    ordered = reliable_checkpoint(fact.orderBy(KEY, "datekey", "id").withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33))
+    values = F.struct(*measures)
+    last = ordered.groupBy("_pid").agg(F.max_by(values, "_mid").alias("_last"))
+    carried = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_carried"))
+    within = F.lag(values).over(Window.partitionBy("_pid").orderBy("_mid"))
+    # One row per partition of the sort: bounded by the partition count.
+    linked = ordered.withColumn("_before", within).join(F.broadcast(carried), "_pid")
+    linked = linked.withColumn("_before", F.coalesce("_before", "_carried"))
+    return linked.select(
+        *fact.columns, *[clamped_difference(F.col(m), F.col(f"_before.{m}")).alias(f"new_{m}_global") for m in measures]
+    )
+
+
+def increments_global(fact: DataFrame, measures=("deaths", "recovered")) -> DataFrame:
+    """The increments of ``with_global_increments`` with each row's id, place and date."""
+    return with_global_increments(fact, measures).select("id", KEY, "datekey", *[f"new_{m}_global" for m in measures])
 
 
 def clamp_negative(fact: DataFrame, measures=("deaths", "recovered")) -> DataFrame:

@@ -16,7 +16,7 @@ COMPAT_FACT_COLUMNS = [
 
 def compat_fact(compat_staging: DataFrame) -> DataFrame:
     """The original fact: every dated compat row, ids by date, key and measures, and
-    increments over one ordering of all rows (see ``series.increments_global``)."""
+    increments over one ordering of all rows (see ``series.with_global_increments``)."""
     rows = compat_staging.filter(F.col("date").isNotNull()).select(
         "combined_key", "datekey", "deaths", "recovered", "active", "incidence_rate", "case_fatality_ratio"
     )
@@ -24,13 +24,8 @@ def compat_fact(compat_staging: DataFrame) -> DataFrame:
         rows,
         ["datekey", "combined_key", "deaths", "recovered", "active", "incidence_rate", "case_fatality_ratio"],
     )
-    numbered = numbered.select("id", *rows.columns)
-    inc = series.increments_global(numbered).select(
-        "id",
-        F.col("new_deaths_global").alias("new_deaths"),
-        F.col("new_recovered_global").alias("new_recovered"),
-    )
-    return numbered.join(inc, "id").select(*COMPAT_FACT_COLUMNS)
+    renamed = {"new_deaths_global": "new_deaths", "new_recovered_global": "new_recovered"}
+    return series.with_global_increments(numbered).withColumnsRenamed(renamed).select(*COMPAT_FACT_COLUMNS)
 
 
 def build_compat_star(

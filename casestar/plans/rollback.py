@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casestar.functions.dates import report_date_from_name, yyyymmdd
+from casestar.functions.dates import report_date_from_name
 from casestar.operators import cleaning
 from casestar.plans.derived import ReportTables
 from casestar.plans.merges import KEY, merge_dimensions, merge_fact
@@ -44,14 +44,13 @@ def roll_back_files(spark: SparkSession, store: StarStore, tables: ReportTables,
     rows = reliable_checkpoint(kept.unionByName(winners.select(*staging.columns)))
     replace_table(rows, store.path("staging"), ("report_date",))
 
-    keys = touched.select(KEY).distinct()
     # A day without any row left isn't in what is written above, so its folder is emptied by name.
     empty = [r.report_date for r in days.join(rows, "report_date", "left_anti").collect()]
     for day in empty:
         write_table(staging.drop("report_date").limit(0), f"{store.path('staging')}/report_date={day.isoformat()}")
-    merge_fact(spark, store, keys, days.select(yyyymmdd(F.col("report_date")).alias("datekey")))
+    merge_fact(spark, store, touched)
     for day in empty:
         write_table(store.read(spark, "fact_cases").drop("datekey").limit(0), f"{store.path('fact_cases')}/datekey={day:%Y%m%d}")
-    merge_dimensions(spark, store, keys)
+    merge_dimensions(spark, store, touched)
     if empty:
         replace_table(store.read(spark, "dim_date").filter(~F.col("date").isin(empty)), store.path("dim_date"))
