@@ -20,6 +20,9 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW_WORDS = 3
 SAMPLE_ROWS = 2_000
+REPEATS = 8
+# Shorter times than this are noise of the clock and the scheduler.
+LEAST_SECONDS = 0.005
 
 
 @dataclass(frozen=True)
@@ -107,14 +110,32 @@ def text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def rule_costs(counted: DataFrame, rules: tuple[Rule, ...] = RULES) -> dict[str, tuple[float, int]]:
+    """Per rule the seconds that its condition takes on the rows of ``counted``, and the rows it rejects.
+
+    Every condition is evaluated many times per row in one job.  The time of the same job
+    with a condition that costs nothing is taken off, so starting and planning a job does not
+    count; the faster of two runs leaves out compilation.
+    """
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def measure(condition: str) -> tuple[float, int]:
+        job, seconds = copies.agg(F.count_if(F.expr(condition))), []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = job.first()[0]
+            seconds.append(time.perf_counter() - began)
+        return min(seconds), rejected // REPEATS
+
+    idle, _ = measure("copy < 0 and length(text) < 0")
+    measured = {rule.name: measure(rule.condition) for rule in rules}
+    return {name: (max(seconds - idle, LEAST_SECONDS) / REPEATS, rejected) for name, (seconds, rejected) in measured.items()}
+
+
 def order_rules(counted: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
     """The rules by measured rejections per second on the rows of ``counted``, best first."""
-    found = []
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = counted.where(rule.condition).count()
-        found.append((-rejected / (time.perf_counter() - began), rule.name, rule))
-    return [rule for *_, rule in sorted(found, key=lambda x: x[:2])]
+    costs = rule_costs(counted, rules)
+    return sorted(rules, key=lambda rule: (-costs[rule.name][1] / costs[rule.name][0], rule.name))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import regex
 from pyspark.sql import functions as F
 
 from casestar.llm import chat, language_id, pii, quality_classifier, quality_rules, warc
@@ -100,7 +101,17 @@ def test_rule_counts_match_plain_counts(spark):
         failed = len(found) < 50 or 100 * repeated > 50 * len(found)
         want = (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), copies, repeated, failed)
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == want
-        assert not (failed and r.kept)
+        chars, letters, capitals = sum(map(len, found)), len(regex.findall(r"\p{L}", text)), len(regex.findall(r"\p{Lu}", text))
+        bad = 100 * want[2] > 10 * chars or 100 * copies > 30 * len(text.split("\n")) or not 2 * len(found) <= chars <= 20 * len(found)
+        assert r.kept == (not (failed or bad or 2 * capitals > chars or 2 * letters < chars))
+
+
+def test_cheap_rules_that_reject_much_come_first(spark):
+    text = "Plain words of a text, repeated to make it long. " * 300
+    counted = quality_rules.text_counts(spark.createDataFrame([(i, text) for i in range(200)], "doc_id long, text string")).cache()
+    slow = quality_rules.Rule("a_slow", "length(regexp_replace(text, '[^\\\\p{L}]+', '')) > 0")
+    fast, idle = quality_rules.Rule("b_fast", "n_words > 0"), quality_rules.Rule("a_idle", "n_words < 0")
+    assert quality_rules.order_rules(counted, (idle, slow, fast)) == [fast, slow, idle]
 
 
 def test_language_and_quality_on_held_out_documents(spark, sf001):
