@@ -1,17 +1,18 @@
 """Exact duplicates by a tree-merge of sorted digest runs.
 
-Every partition sorts the digests of its texts into runs, one per digest range, that
-hold each digest once with the identifier that stays and the number of rows seen.
+Every partition sorts the digests of its texts into a run, cut into few digest ranges, that
+holds each digest once with the identifier that stays and the number of rows seen.
 In each round a few neighbouring nodes of the tree send their runs of a range to one
-task, which merges them; after logarithmically many rounds one run per range is left.
-A group of copies is thus reduced in every task before it moves, so no group, however
+task, which merges them and cuts the range into as many parts; after logarithmically many
+rounds one run per range is left.  Runs thus keep their length and number from round to
+round.  A group of copies is reduced in every task before it moves, so no group, however
 large, is ever gathered, and the size of a range bounds what a merging task holds.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ from casestar.session import read_table
 
 DIGEST_BYTES = 32
 ROWS_PER_RANGE = 200_000
+RUN_ROWS = 1_000_000
 FAN_IN = 4
 _RUN = "digest_range int, node int, digests binary, ids binary, counts binary"
+_ARROW_RUN = {"digest_range": pa.int32(), "node": pa.int32(), "digests": pa.binary(), "ids": pa.binary(), "counts": pa.binary()}
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -68,47 +71,47 @@ def _merge(runs: pd.DataFrame, largest: bool) -> tuple[np.ndarray, ...]:
     )
 
 
+def _cut(node: int, run: tuple[np.ndarray, ...], ranges: int) -> pd.DataFrame:
+    """A sorted run as one row per digest range that it has digests in, of ``ranges`` equal ranges."""
+    words, ids, counts = run
+    of = ((words[:, 0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(of, prepend=-1, append=ranges))
+    rows = [(of[a], node, words[a:b].astype(">u8").tobytes(), ids[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pd.DataFrame(rows, columns=["digest_range", "node", "digests", "ids", "counts"])
+
+
 def merge_digests(digests: DataFrame, largest: bool = True, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """One row per distinct ``digest``: ``keep_id``, null if no row has an id, and ``group_size``.
 
     ``digests`` should be materialized: it is counted to choose the number of ranges.
     """
-    ranges = max(1, -(-digests.count() // rows_per_range))
     nodes = max(1, digests.rdd.getNumPartitions())
+    ranges = max(1, -(-digests.count() // (nodes * rows_per_range)))
     # What a null id counts as: any other id is picked before it or equals it.
     last = np.iinfo(np.int64).min if largest else np.iinfo(np.int64).max
 
-    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sorted_runs(batches: Iterator[pa.RecordBatch], ranges: int = ranges) -> Iterator[pa.RecordBatch]:
+        held, rows, node = [], 0, 0
+        run = lambda: pa.RecordBatch.from_pandas(
+            _cut(node, _reduce(*(np.concatenate(x) for x in zip(*held)), largest), ranges), pa.schema(_ARROW_RUN), preserve_index=False
+        )
         for batch in batches:
             if not len(batch):
                 continue
-            doc_ids, found, node = batch.columns
+            doc_ids, found, nodes = batch.columns
+            node = nodes[0].as_py()
             known = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-            words, ids, counts = _reduce(
-                _words(b"".join(found.to_pylist())),
-                doc_ids.fill_null(int(last)).to_numpy(),
-                np.stack((np.ones(len(batch), np.int64), known), axis=1),
-                largest,
-            )
-            of = ((words[:, 0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(of, prepend=-1, append=ranges))
-            parts = list(zip(cuts[:-1], cuts[1:]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([of[a] for a, _ in parts], pa.int32()),
-                    pa.array([node[0].as_py()] * len(parts), pa.int32()),
-                    pa.array([words[a:b].astype(">u8").tobytes() for a, b in parts], pa.binary()),
-                    pa.array([ids[a:b].tobytes() for a, b in parts], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary()),
-                ],
-                ["digest_range", "node", "digests", "ids", "counts"],
-            )
-
-    def merge(key: tuple, runs: pd.DataFrame) -> pd.DataFrame:
-        words, ids, counts = _merge(runs, largest)
-        return pd.DataFrame(
-            [(*key, words.astype(">u8").tobytes(), ids.tobytes(), counts.tobytes())], columns=["digest_range", "node", "digests", "ids", "counts"]
-        )
+            counts = np.stack((np.ones(len(batch), np.int64), known), axis=1)
+            held.append((_words(b"".join(found.to_pylist())), doc_ids.fill_null(int(last)).to_numpy(), counts))
+            rows += len(batch)
+            if rows >= RUN_ROWS:
+                yield run()
+                held, rows = [], 0
+        if held:
+            yield run()
+
+    def merge_into(ranges: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+        return lambda key, runs: _cut(key[1], _merge(runs, largest), ranges)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +127,9 @@ def merge_digests(digests: DataFrame, largest: bool = True, rows_per_range: int
 
     runs = digests.select("doc_id", "digest", F.spark_partition_id().alias("node")).mapInArrow(sorted_runs, _RUN)
     while True:
-        nodes = -(-nodes // FAN_IN)
-        runs = runs.withColumn("node", (F.col("node") / FAN_IN).cast("int")).groupBy("digest_range", "node").applyInPandas(merge, _RUN)
+        nodes, ranges = -(-nodes // FAN_IN), ranges * FAN_IN
+        level = runs.withColumn("node", (F.col("node") / FAN_IN).cast("int")).groupBy("digest_range", "node")
+        runs = level.applyInPandas(merge_into(ranges), _RUN)
         if nodes <= 1:
             break
     return runs.select("digests", "ids", "counts").mapInArrow(unpack, "digest binary, keep_id long, group_size long")
