@@ -9,7 +9,7 @@ import numpy as np
 
 from casestar.llm.components import connected_components
 from casestar.llm.exact_dedup import exact_duplicates, merge_digests, text_digests
-from casestar.llm.near_duplicates import CountTree, count_vector, fold, near_duplicates
+from casestar.llm.near_duplicates import CountTree, _repeated, count_vector, fold, near_duplicates
 from casestar.llm.shingles import shingle_set
 from tests.llm.rows import ascii_lower, documents, texts_of, words
 
@@ -94,3 +94,15 @@ def test_empty_tables(spark):
     none = documents(spark).limit(0)
     assert exact_duplicates(none).count() == 0
     assert near_duplicates(none).count() == 0
+
+
+def test_shingles_of_several_documents_are_found_across_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = [(shingle, doc_id, 1) for shingle in range(20) for doc_id in range(shingle % 4 + 1)]
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        found = _repeated(spark.createDataFrame(rows, "shingle long, doc_id long, tag long")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(tuple(r) for r in found) == [r for r in rows if r[0] % 4]
