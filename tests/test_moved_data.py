@@ -5,10 +5,24 @@ from __future__ import annotations
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from casestar.session import reliable_checkpoint
+from casestar.sources.landing import RAW_FIELDS, lines_of
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_stored_results_are_compressed_well(spark):
     path = urlparse(reliable_checkpoint(spark.range(1000)).inputFiles()[0]).path
     assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_lines_of_a_few_files_of_a_large_log_are_not_shuffled(spark):
+    lines = spark.range(100).select(F.col("id").alias("file_id"), F.lit(1).alias("line_no"), *[F.lit("x").alias(c) for c in RAW_FIELDS])
+    files = spark.range(5_000_000).filter("id % 1000000 = 7").select(F.col("id").alias("file_id"))
+    found = lines_of(lines, files)
+    assert "BroadcastHashJoin" in _plan(found) and "Exchange hashpartitioning" not in _plan(found)
+    assert [r.file_id for r in found.collect()] == [7]
