@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from casestar.operators import cleaning
 from casestar.session import reliable_checkpoint
 from casestar.sources.landing import RAW_FIELDS, lines_of
 
@@ -26,3 +27,16 @@ def test_lines_of_a_few_files_of_a_large_log_are_not_shuffled(spark):
     found = lines_of(lines, files)
     assert "BroadcastHashJoin" in _plan(found) and "Exchange hashpartitioning" not in _plan(found)
     assert [r.file_id for r in found.collect()] == [7]
+
+
+def test_lines_are_sorted_once_to_resolve_repeated_reports(spark):
+    texts = ["admin2", "state", "country", "combined_key"]
+    numbers = ["latitude", "longitude", "confirmed", "deaths", "recovered", "active", "incidence_rate"]
+    lines = spark.range(6).select(
+        F.col("id").alias("file_id"), F.lit(1).alias("line_no"), F.lit("2020-05-01").cast("date").alias("report_date"),
+        F.when(F.col("id") < 4, F.timestamp_seconds("id")).alias("update_time"),
+        *[F.lit("x").alias(c) for c in texts], *[F.col("id").alias(c) for c in numbers],
+    )
+    clean, _ = cleaning.resolve_clean(lines, with_source=True)
+    assert _plan(clean).count("Sort") == 1
+    assert [r.file_id for r in clean.collect()] == [3]
