@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from casestar.config import COUNTRY_RULES, LAYOUTS
 from casestar.operators import cleaning
+from casestar.plans.derived import ReportTables
 from casestar.session import reliable_checkpoint
 from casestar.sources.landing import RAW_FIELDS, lines_of
 
@@ -40,3 +43,28 @@ def test_lines_are_sorted_once_to_resolve_repeated_reports(spark):
     clean, _ = cleaning.resolve_clean(lines, with_source=True)
     assert _plan(clean).count("Sort") == 1
     assert [r.file_id for r in clean.collect()] == [3]
+
+
+def test_countries_are_worked_out_once_per_line(spark):
+    lines = spark.range(3).select(F.col("id").alias("file_id"), F.lit(1).alias("line_no"), *[F.lit("1").alias(c) for c in RAW_FIELDS])
+    files = spark.range(3).select(
+        F.col("id").alias("file_id"), F.lit("daily").alias("folder"), F.lit("05-01-2020.csv").alias("file_name"),
+        F.lit("2020-05-02").cast("timestamp_ntz").alias("landed_at"), F.lit(9).alias("byte_size"), F.lit(LAYOUTS["L1"]).alias("header"),
+    )
+    # Read back from files, so that nothing is known about the values.
+    tables = ReportTables(spark, "", rows=reliable_checkpoint(lines), files=reliable_checkpoint(files))
+    assert _plan(tables.clean_once).count("Contains(") == len(COUNTRY_RULES)
+
+
+def test_line_without_country_replaces_no_other(spark):
+    texts = "admin2 string, state string, country string, combined_key string, "
+    numbers = "latitude double, longitude double, confirmed long, deaths long, recovered long, active long, incidence_rate double"
+    made_up = [(1, "Georgia", None, 5), (2, None, "Georgia", 4), (3, "Ohio", None, 6)]  # the first two have the same place key
+    lines = spark.createDataFrame(
+        [(n, 1, dt.date(2020, 5, 1), dt.datetime(2020, 5, hour), None, state, country, state or country, None, None, n, 0, 0, 0, None)
+         for n, state, country, hour in made_up],
+        "file_id long, line_no int, report_date date, update_time timestamp, " + texts + numbers,
+    )
+    clean, rejects = cleaning.resolve_clean(lines, with_source=True)
+    assert [(r.file_id, r.combined_key) for r in clean.collect()] == [(2, "Georgia")]
+    assert sorted((r.file_id, r.reason) for r in rejects.collect()) == [(1, "no_country"), (3, "no_country")]
