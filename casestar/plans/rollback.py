@@ -48,9 +48,10 @@ def roll_back_files(spark: SparkSession, store: StarStore, tables: ReportTables,
     empty = [r.report_date for r in days.join(rows, "report_date", "left_anti").collect()]
     for day in empty:
         write_table(staging.drop("report_date").limit(0), f"{store.path('staging')}/report_date={day.isoformat()}")
-    merge_fact(spark, store, touched)
+    staging = store.staging(spark)
+    merge_fact(spark, store, staging, touched)
     for day in empty:
         write_table(store.read(spark, "fact_cases").drop("datekey").limit(0), f"{store.path('fact_cases')}/datekey={day:%Y%m%d}")
-    merge_dimensions(spark, store, touched)
+    merge_dimensions(spark, store, staging, touched)
     if empty:
         replace_table(store.read(spark, "dim_date").filter(~F.col("date").isin(empty)), store.path("dim_date"))

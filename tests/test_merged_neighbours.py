@@ -81,6 +81,19 @@ def test_a_merge_reads_only_the_days_around_its_own(spark, tmp_path):
     assert [r.new_confirmed for r in fact.collect()] == [10, 10, 10, 10, 10, 10, 15]
 
 
+def test_a_merge_lists_the_tables_stored_by_day_once_before_and_once_after_their_change(spark, tmp_path, monkeypatch):
+    # "old" stopped reporting long before the late line, so its neighbouring rows are far away.
+    lines = [line("A", day, day, day) for day in range(40)] + [line("old", 0, 5, 50)]
+    store = built(spark, lines, tmp_path)
+    listed, read = [], StarStore.read
+    monkeypatch.setattr(StarStore, "read", lambda self, session, name: listed.append(name) or read(self, session, name))
+    days = merges.merge_files(spark, store, tables_of(spark, [line("old", 30, 8, 51)]))
+    assert days == [FIRST + dt.timedelta(30)]
+    assert listed.count("staging") == 2 and listed.count("fact_cases") == 1
+    fact = read(store, spark, "fact_cases").where("combined_key = 'old'").orderBy("datekey")
+    assert [r.new_confirmed for r in fact.collect()] == [0, 3]
+
+
 def test_the_original_ordering_is_dealt_evenly_and_numbered(spark):
     # One place holds most rows; repeated rows stay.
     staged = [("big", 20200101 + i % 28, i % 7, None if i % 11 == 0 else i % 5) for i in range(3000)]
