@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casestar.functions.dates import report_date_from_name
 from casestar.operators import cleaning
 from casestar.plans.derived import ReportTables
-from casestar.plans.merges import KEY, merge_dimensions, merge_fact
+from casestar.plans.merges import KEY, merge_dimensions, merge_fact, neighbouring_days
 from casestar.plans.tables import StarStore
 from casestar.session import reliable_checkpoint
 from casestar.sources.landing import lines_of
@@ -49,7 +49,7 @@ def roll_back_files(spark: SparkSession, store: StarStore, tables: ReportTables,
     for day in empty:
         write_table(staging.drop("report_date").limit(0), f"{store.path('staging')}/report_date={day.isoformat()}")
     staging = store.staging(spark)
-    merge_fact(spark, store, staging, touched)
+    merge_fact(spark, store, staging, neighbouring_days(spark, store, staging, touched))
     for day in empty:
         write_table(store.read(spark, "fact_cases").drop("datekey").limit(0), f"{store.path('fact_cases')}/datekey={day:%Y%m%d}")
     merge_dimensions(spark, store, staging, touched)
