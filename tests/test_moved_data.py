@@ -45,6 +45,20 @@ def test_lines_are_sorted_once_to_resolve_repeated_reports(spark):
     assert [r.file_id for r in clean.collect()] == [3]
 
 
+def test_many_lines_are_dealt_over_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    texts = ["admin2", "state", "country", "combined_key"]
+    numbers = ["latitude", "longitude", "confirmed", "deaths", "recovered", "active", "incidence_rate", "line_no"]
+    lines = spark.range(1000).select(
+        F.col("id").alias("file_id"), F.lit("2020-05-01").cast("date").alias("report_date"), F.timestamp_seconds("id").alias("update_time"),
+        *[(F.col("id") % 500).cast("string").alias(c) for c in texts], *[F.col("id").alias(c) for c in numbers],
+    )
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 50)
+    lines = reliable_checkpoint(lines)  # so that Spark knows no date beforehand
+    tables = ReportTables(spark, "", rows=lines, standardized=lines)
+    assert tables.clean_once_with_source.rdd.getNumPartitions() == 20
+    assert sorted(r.file_id for r in tables.clean_once_with_source.collect()) == list(range(500, 1000))
+
+
 def test_countries_are_worked_out_once_per_line(spark):
     lines = spark.range(3).select(F.col("id").alias("file_id"), F.lit(1).alias("line_no"), *[F.lit("1").alias(c) for c in RAW_FIELDS])
     files = spark.range(3).select(
