@@ -57,7 +57,7 @@ def file_issues(tables: ReportTables) -> DataFrame:
 def run_file_job(tables: ReportTables, store: StarStore) -> FileJobOutputs:
     """Read all landed reports, clean them and write staging with its side outputs.
 
-    Staging gets one row per place and day; the export is ';'-separated text in
+    Staging gets one row per place and day; the export is gzipped ';'-separated text in
     report order that round-trips NULL, '' and ';'; rejected lines and file
     issues are written as tables beside it.
     """
@@ -65,7 +65,7 @@ def run_file_job(tables: ReportTables, store: StarStore) -> FileJobOutputs:
     store.create_tables(spark)
     write_staging(tables.clean_once_with_source, store)
     staging = store.clean_rows(spark)
-    write_delimited(sort_reports(staging), store.path("staging_export"))
+    write_delimited(sort_reports(staging), store.path("staging_export"), compression="gzip")
     write_table(tables.rejects, store.path("rejects"))
     write_table(file_issues(tables), store.path("file_issues"))
     return FileJobOutputs(store)

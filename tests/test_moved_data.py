@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from casestar.config import COUNTRY_RULES, LAYOUTS
 from casestar.operators import cleaning
 from casestar.plans.derived import ReportTables
-from casestar.session import reliable_checkpoint
+from casestar.plans.file_job import run_file_job
+from casestar.plans.jobs import CLEAN_SCHEMA
+from casestar.plans.tables import StarStore
+from casestar.session import new_work_dir, reliable_checkpoint
 from casestar.sources.landing import RAW_FIELDS, lines_of
+from casestar.sources.sinks import read_delimited
 
 
 def _plan(df) -> str:
@@ -59,6 +63,17 @@ def test_many_lines_are_dealt_over_more_tasks_than_the_session_asks_for(spark, m
     assert sorted(r.file_id for r in tables.clean_once_with_source.collect()) == list(range(500, 1000))
 
 
+def test_the_text_export_of_staging_is_compressed_and_complete(spark, sf0001):
+    store = StarStore(new_work_dir(spark, "export-test"))
+    day = F.col("file_name").isin("05-01-2020.csv", "05-02-2020.csv")
+    t = ReportTables(spark, sf0001, files=spark.read.parquet(f"{sf0001}/report_files.parquet").filter(day))
+    outputs = run_file_job(t, store)
+    export = read_delimited(spark, outputs.export_path, CLEAN_SCHEMA)
+    assert all(name.endswith(".gz") for name in export.inputFiles())
+    rows = store.clean_rows(spark)
+    assert not rows.isEmpty() and export.exceptAll(rows).isEmpty() and rows.exceptAll(export).isEmpty()
+
+
 def test_countries_are_worked_out_once_per_line(spark):
     lines = spark.range(3).select(F.col("id").alias("file_id"), F.lit(1).alias("line_no"), *[F.lit("1").alias(c) for c in RAW_FIELDS])
     files = spark.range(3).select(
