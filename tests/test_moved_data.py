@@ -63,6 +63,17 @@ def test_many_lines_are_dealt_over_more_tasks_than_the_session_asks_for(spark, m
     assert sorted(r.file_id for r in tables.clean_once_with_source.collect()) == list(range(500, 1000))
 
 
+def test_clean_rows_of_a_day_lie_together_so_that_staging_needs_no_second_shuffle(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clean = ReportTables(spark, sf0001).clean_once_with_source
+        places = clean.select("report_date", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.task for r in places}) > 1
+    assert len(places) == len({r.report_date for r in places})
+
+
 def test_the_text_export_of_staging_is_compressed_and_complete(spark, sf0001):
     store = StarStore(new_work_dir(spark, "export-test"))
     day = F.col("file_name").isin("05-01-2020.csv", "05-02-2020.csv")
