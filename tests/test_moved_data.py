@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casestar.config import COUNTRY_RULES, LAYOUTS
 from casestar.operators import cleaning
+from casestar.plans import history
 from casestar.plans.derived import ReportTables
 from casestar.plans.file_job import run_file_job
 from casestar.plans.jobs import CLEAN_SCHEMA
@@ -36,6 +37,23 @@ def test_lines_of_a_few_files_of_a_large_log_are_not_shuffled(spark):
     assert [r.file_id for r in found.collect()] == [7]
 
 
+def test_figures_of_an_earlier_time_find_their_lines_without_a_shuffle(spark, sf0001, monkeypatch):
+    lines_then = []
+    made = ReportTables.__init__
+
+    def noting(self, *args, **given):
+        made(self, *args, **given)
+        lines_then.append(given.get("standardized"))
+
+    tables = ReportTables(spark, sf0001)
+    # So large a log that Spark can't tell beforehand how few files are left of it.
+    more = spark.range(5_000_000).select((-F.col("id") - 1).alias("file_id"), *[F.lit(None).alias(c) for c in tables.files.columns if c != "file_id"])
+    tables.files = tables.files.unionByName(more)
+    monkeypatch.setattr(ReportTables, "__init__", noting)
+    history.restated_country_days(tables, dt.datetime(2021, 3, 1))
+    assert "Exchange hashpartitioning" not in _plan(lines_then[0])
+
+
 def test_lines_are_sorted_once_to_resolve_repeated_reports(spark):
     texts = ["admin2", "state", "country", "combined_key"]
     numbers = ["latitude", "longitude", "confirmed", "deaths", "recovered", "active", "incidence_rate"]
