@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from casestar.config import COUNTRY_RULES, LAYOUTS
-from casestar.operators import cleaning
+from casestar.operators import cleaning, star
 from casestar.plans import history
 from casestar.plans.derived import ReportTables
 from casestar.plans.file_job import run_file_job
@@ -54,6 +54,14 @@ def test_figures_of_an_earlier_time_find_their_lines_without_a_shuffle(spark, sf
     assert "Exchange hashpartitioning" not in _plan(lines_then[0])
 
 
+def test_ratios_are_not_carried_through_the_shuffles_of_the_fact(spark, sf0001):
+    clean = ReportTables(spark, sf0001).clean
+    fact = star.fact_cases(clean, with_ids=False)
+    assert "case_fatality_ratio" not in _plan(fact).split("ReadSchema")[1]
+    same = ["combined_key", "datekey", "case_fatality_ratio"]
+    assert fact.select(same).exceptAll(clean.select(same)).isEmpty()
+
+
 def test_lines_are_sorted_once_to_resolve_repeated_reports(spark):
     texts = ["admin2", "state", "country", "combined_key"]
     numbers = ["latitude", "longitude", "confirmed", "deaths", "recovered", "active", "incidence_rate"]
